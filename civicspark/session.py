@@ -68,3 +68,33 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``civicspark`` importable in Python workers (once per application).
+
+    Operators that run NumPy inside tasks reference this package's functions;
+    zipping it and registering the archive with ``addPyFile`` is the same
+    thing ``spark-submit --py-files`` does.
+    """
+    import importlib.util
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    spec = importlib.util.find_spec("civicspark")
+    pkg_dir = os.path.dirname(spec.origin)
+    out_dir = tempfile.mkdtemp(prefix="civicspark-pkg-")
+    archive = os.path.join(out_dir, "civicspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
