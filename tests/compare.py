@@ -49,6 +49,8 @@ def _norm(v):
             return None
         r = round(v, 6)
         return 0.0 if r == 0 else r
+    if v is pd.NaT:
+        return None
     if isinstance(v, (pd.Timestamp, datetime)):
         ts = pd.Timestamp(v)
         return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
