@@ -23,13 +23,29 @@ from civicspark.operators.metrics import accuracy_and_weighted_f1
 from civicspark.operators.sampling import holdout_split as split_rows
 from civicspark.operators.tuning import best_params, cross_validate, draw_candidates
 from civicspark.plans.prepare import enriched_survey, prepared_survey, current_survey
-from civicspark.plans.survey_jobs import score_stats_for_feature
+from civicspark.plans.survey_jobs import SEGMENT_COLUMNS, binned_survey, numeric_prepared, score_stats_for_feature
 from civicspark.session import job_path
 from civicspark.sources.store import read_latest, write_version
 
 SEED = 42
 NUM_CLASS = 5
 
+# Fitted models of this Python session, keyed by (data root, purpose, params).
+# Several jobs need the same fit (node table, importances, top-k); a model is
+# a bounded node table, so keeping it avoids repeating the whole training.
+_MODELS: dict[tuple, boosting.BoostedModel] = {}
+
+
+def clear_model_cache() -> None:
+    """Forget fitted models, e.g. after the source tables changed."""
+    _MODELS.clear()
+
+
+def _cached(key: tuple, fit_fn) -> boosting.BoostedModel:
+    if key not in _MODELS:
+        _MODELS[key] = fit_fn()
+    return _MODELS[key]
+
 
 # ---------------------------------------------------------------- preparation
 
@@ -65,17 +81,17 @@ def impute_modes(spark: SparkSession, root: str) -> DataFrame:
 
 def scale_context_features(spark: SparkSession, root: str) -> DataFrame:
     """Min-max scaled context and money columns over the prepared survey."""
-    prepared = prepared_survey(spark, root).select("response_id", *SCALED_COLUMNS)
+    prepared = prepared_survey(spark, root, list(SCALED_COLUMNS)).select("response_id", *SCALED_COLUMNS)
     return apply_minmax(prepared, fit_minmax(prepared, SCALED_COLUMNS), SCALED_COLUMNS)
 
 
 def model_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Labelled feature table the score model trains on."""
-    return feature_matrix(prepared_survey(spark, root))
+    return feature_matrix(numeric_prepared(spark, root))
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
-    return split_rows(labelled_rows(prepared_survey(spark, root)), seed=SEED)
+    return split_rows(labelled_rows(prepared_survey(spark, root, ["score"])), seed=SEED)
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +110,7 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     The stand-in predicts the score class from the life-satisfaction answer
     (both whole numbers 1-5), which exercises the metric on real rows.
     """
-    current = current_survey(spark, root).select("response_id", "year", "score", "life_satisfaction_num")
+    current = current_survey(spark, root, ["response_id", "year", "score", "life_satisfaction_num"])
     pairs = current.where(is_whole_in("score", 1, 5) & is_whole_in("life_satisfaction_num", 1, 5)).select(
         "year", (F.col("score") - 1).cast("int").alias("label"),
         (F.col("life_satisfaction_num") - 1).cast("int").alias("prediction"))
@@ -116,10 +132,16 @@ def fit_on_matrix(matrix: DataFrame, params: boosting.BoostParams = boosting.Boo
     return boosting.fit(matrix, features, params, NUM_CLASS)
 
 
+def full_model(spark: SparkSession, root: str,
+               params: boosting.BoostParams = boosting.BoostParams()) -> boosting.BoostedModel:
+    """The score model fitted on every labelled row of the prepared survey."""
+    return _cached((root, "all", params), lambda: fit_on_matrix(model_feature_matrix(spark, root), params))
+
+
 def fit_score_model(spark: SparkSession, root: str,
                     params: boosting.BoostParams = boosting.BoostParams()) -> DataFrame:
     """Fit the model on every labelled row; store and return its node table."""
-    model = fit_on_matrix(model_feature_matrix(spark, root), params)
+    model = full_model(spark, root, params)
     return _store_nodes(spark, model, "score_model_nodes").select(*boosting.NODE_SCHEMA.fieldNames())
 
 
@@ -133,17 +155,19 @@ def _train_test(labelled: DataFrame, seed: int = SEED) -> tuple[DataFrame, list[
     return ready.withColumn("fold", F.when(F.col("in_test"), 1).otherwise(0)), features
 
 
-def _predict_held_out(labelled: DataFrame, params: boosting.BoostParams) -> DataFrame:
+def _predict_held_out(labelled: DataFrame, params: boosting.BoostParams, key: tuple | None = None) -> DataFrame:
+    """Fit on the training rows of the split, predict its test rows."""
     ready, features = _train_test(labelled)
-    spec = [boosting.ModelSpec(0, params, held_out_fold=1)]
-    _, state = boosting.fit_many(ready.select("response_id", "label", "fold", *features), features, spec, NUM_CLASS)
-    return boosting.held_out_predictions(state, spec, NUM_CLASS).select("response_id", "label", "prediction")
+    train = ready.where(~F.col("in_test")).select("response_id", "label", *features)
+    model = _cached(key, lambda: boosting.fit(train, features, params, NUM_CLASS)) if key \
+        else boosting.fit(train, features, params, NUM_CLASS)
+    return boosting.predict(model, ready.where(F.col("in_test")), keep=("response_id", "label"))
 
 
 def predict_scores(spark: SparkSession, root: str,
                    params: boosting.BoostParams = boosting.BoostParams()) -> DataFrame:
     """Held-out predictions of a model trained on the training rows only."""
-    return _predict_held_out(labelled_rows(prepared_survey(spark, root)), params)
+    return _predict_held_out(labelled_rows(numeric_prepared(spark, root)), params, key=(root, "train", params))
 
 
 def _rounded_metrics(preds: DataFrame) -> DataFrame:
@@ -160,8 +184,7 @@ def evaluate_score_model(spark: SparkSession, root: str,
 
 def split_importance(spark: SparkSession, root: str) -> DataFrame:
     """Split count, mean gain and mean cover per feature of the fitted model."""
-    model = fit_on_matrix(model_feature_matrix(spark, root))
-    return importance.split_importance(model.node_frame(spark))
+    return importance.split_importance(full_model(spark, root).node_frame(spark))
 
 
 def combined_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +209,7 @@ def _tune(labelled: DataFrame, candidates: int = 10) -> tuple[DataFrame, DataFra
 
 def tune_model(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Search ten grid points by 5-fold CV, store the ranked trials, refit the best."""
-    trials, train, features = _tune(labelled_rows(prepared_survey(spark, root)))
+    trials, train, features = _tune(labelled_rows(numeric_prepared(spark, root)))
     path = out_path or job_path(spark, "tuning_trials")
     write_version(trials, path)
     stored = read_latest(spark, path)
@@ -239,7 +262,7 @@ def _reason(responses, classes, min_rows, keep, folds: int = 5):
 
 def segment_trainability(spark: SparkSession, root: str, selections: Mapping[str, object] | None = None) -> DataFrame:
     """Whether the score model can be tuned and trained on one segment, and why not."""
-    binned = seg.with_bins(prepared_survey(spark, root))
+    binned = binned_survey(spark, root)
     labels = seg.select_segment(binned, selections).select((F.col("score") - 1).cast("int").alias("label"))
     agg = trainability(labels)
     one = spark.range(1).select(F.lit(1).alias("_k"))
@@ -252,7 +275,7 @@ def segment_trainability(spark: SparkSession, root: str, selections: Mapping[str
 
 def segment_trainability_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Trainability of every single-filter segment offered by the filters."""
-    binned = seg.with_bins(prepared_survey(spark, root))
+    binned = binned_survey(spark, root)
     options = seg.filter_options(binned).select("filter_name", "option")
     pairs = seg.single_filter_pairs(binned, ("score",)).select(
         "filter_name", "option", (F.col("score") - 1).cast("int").alias("label"))
@@ -288,7 +311,8 @@ def explain_segment_model(spark: SparkSession, root: str, selections: Mapping[st
     if not check["trainable"]:
         row = [(None, None, None, None, None, check["reason"])]
         return spark.createDataFrame(row, EXPLAIN_SCHEMA), None, None
-    binned = seg.with_bins(prepared_survey(spark, root))
+    numeric = numeric_prepared(spark, root).columns
+    binned = binned_survey(spark, root, numeric + SEGMENT_COLUMNS)
     segment = seg.select_segment(binned, selections).drop(
         *[c for c in binned.columns if c.endswith("_group") or c.endswith("_bin")])
     labelled = labelled_rows(segment)

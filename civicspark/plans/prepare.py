@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicspark.operators import context as ctx
 from civicspark.operators.cleaning import fill_constant, fill_with_modes, prune_columns
@@ -49,9 +50,9 @@ def ward_year_context(spark: SparkSession, root: str) -> DataFrame:
                                          ctx.ward_year_crime_counts(crimes(spark, root)))
 
 
-def current_survey(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-received version of every response, scored or not."""
-    return current_responses(read_source(spark, root, "survey_responses"))
+def current_survey(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest-received version of every response, scored or not (``columns`` only)."""
+    return current_responses(read_source(spark, root, "survey_responses"), columns)
 
 
 def attach_yearly(responses: DataFrame, yearly: DataFrame) -> DataFrame:
@@ -62,21 +63,49 @@ def attach_ward_year(responses: DataFrame, ward_year: DataFrame) -> DataFrame:
     return responses.join(broadcast_if_small(ward_year), ["year", "ward"], "left")
 
 
-def enriched_survey(spark: SparkSession, root: str, scored_only: bool = True) -> DataFrame:
-    """Current responses with all seven context columns, in schema order."""
-    current = current_survey(spark, root)
+CONTEXT_TYPES = {c: (T.LongType() if c.endswith("_count") else T.DoubleType()) for c in CONTEXT_ORDER}
+ENRICHED_FIELDS = list(SURVEY_RESPONSES.fields) + [T.StructField(c, t) for c, t in CONTEXT_TYPES.items()]
+# Prepared columns, in order: the prune rule applied to the enriched schema.
+PREPARED_COLUMNS = [name for name, _ in prune_columns(ENRICHED_FIELDS)]
+
+
+def enriched_survey(spark: SparkSession, root: str, scored_only: bool = True,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Current responses with the seven context columns, in schema order.
+
+    With ``columns``, only those (plus response_id) are produced: the scan
+    reads just the survey columns needed and a context join runs only when
+    one of its columns is wanted.
+    """
+    order = [f.name for f in ENRICHED_FIELDS]
+    wanted = order if columns is None else [c for c in order if c in set(columns) or c == "response_id"]
+    yearly_wanted = [c for c in YEARLY_CONTEXT if c in wanted]
+    ward_wanted = [c for c in WARD_CONTEXT if c in wanted]
+    source = [c for c in SURVEY_RESPONSES.fieldNames()
+              if c in wanted or c == "response_id" or (c == "score" and scored_only)
+              or (c == "year" and (yearly_wanted or ward_wanted)) or (c == "ward" and ward_wanted)]
+    current = current_survey(spark, root, source)
     if scored_only:
         current = current.where(F.col("score").isNotNull())
-    joined = attach_ward_year(attach_yearly(current, yearly_context(spark, root)),
-                              ward_year_context(spark, root))
-    return joined.select(*SURVEY_RESPONSES.fieldNames(), *CONTEXT_ORDER)
+    if yearly_wanted:
+        current = attach_yearly(current, yearly_context(spark, root).select("year", *yearly_wanted))
+    if ward_wanted:
+        current = attach_ward_year(current, ward_year_context(spark, root).select("year", "ward", *ward_wanted))
+    return current.select(*wanted)
+
 
+def prepared_survey(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The prepared survey as a lazy plan (no write).
 
-def prepared_survey(spark: SparkSession, root: str) -> DataFrame:
-    """The prepared survey as a lazy plan (no write)."""
-    enriched = enriched_survey(spark, root)
-    kept = [name for name, _ in prune_columns(enriched.schema.fields)]
-    pruned = fill_constant(enriched.select(*kept), {"ward": UNKNOWN_WARD})
+    ``columns`` restricts the output to those prepared columns (response_id is
+    always kept).  A column's gap fill depends only on that column over the
+    current scored responses, so the restricted table holds the same values
+    as the full one while reading far less (e.g. no free-text comments).
+    """
+    wanted = PREPARED_COLUMNS if columns is None else [c for c in PREPARED_COLUMNS
+                                                       if c in set(columns) or c == "response_id"]
+    enriched = enriched_survey(spark, root, columns=wanted).select(*wanted)
+    pruned = fill_constant(enriched, {"ward": UNKNOWN_WARD}) if "ward" in wanted else enriched
     to_fill = [c for c in pruned.columns if c not in ("response_id", "ward")]
     return fill_with_modes(pruned, to_fill)
 

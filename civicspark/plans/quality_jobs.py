@@ -158,14 +158,14 @@ def crash_severity_by_ward_year(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_survey_yearly(spark: SparkSession, root: str) -> DataFrame:
     """Every current response (scored or not) with its wave's yearly context."""
-    current = current_survey(spark, root).select("response_id", "year")
+    current = current_survey(spark, root, ["response_id", "year"])
     return attach_yearly(current, yearly_context(spark, root)).select(
         "response_id", "year", "crash_count", "crime_count", "bike_count", "ped_count", "ped_bike_ratio")
 
 
 def enrich_survey_ward_year(spark: SparkSession, root: str) -> DataFrame:
     """Every current response (scored or not) with its ward-year crime and crash counts."""
-    current = current_survey(spark, root).select("response_id", "year", "ward")
+    current = current_survey(spark, root, ["response_id", "year", "ward"])
     return attach_ward_year(current, ward_year_context(spark, root)).select(
         "response_id", "year", "ward", "ward_crash_count", "ward_crime_count")
 

@@ -24,9 +24,22 @@ from civicspark.operators import context as ctx
 
 Selections = Mapping[str, object] | None
 
+# Prepared columns that segment jobs read: wave, score, bin sources, filters.
+SEGMENT_COLUMNS = ["year", "score", "ward", "age_mid", "rent_mid", "income_mid", "gender", "race_ethnicity",
+                   "housing_status"]
 
-def binned_survey(spark: SparkSession, root: str) -> DataFrame:
-    return seg.with_bins(prepared_survey(spark, root))
+
+def binned_survey(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Prepared survey (``columns`` only, segment columns by default) with bins."""
+    return seg.with_bins(prepared_survey(spark, root, columns or SEGMENT_COLUMNS))
+
+
+def numeric_prepared(spark: SparkSession, root: str) -> DataFrame:
+    """The numeric columns of the prepared survey (no text or timestamps)."""
+    from civicspark.plans.prepare import ENRICHED_FIELDS, PREPARED_COLUMNS
+    from pyspark.sql import types as T
+    numeric = {f.name for f in ENRICHED_FIELDS if isinstance(f.dataType, T.NumericType)}
+    return prepared_survey(spark, root, [c for c in PREPARED_COLUMNS if c in numeric])
 
 
 def demographic_bins(spark: SparkSession, root: str) -> DataFrame:
@@ -34,12 +47,12 @@ def demographic_bins(spark: SparkSession, root: str) -> DataFrame:
     out = ["response_id"]
     for spec in DEFAULT_BINS:
         out += [spec.label_col, spec.ordinal_col]
-    return binned_survey(spark, root).select(*out)
+    return binned_survey(spark, root, ["age_mid", "rent_mid", "income_mid"]).select(*out)
 
 
 def age_group_score_trend(spark: SparkSession, root: str) -> DataFrame:
     """Score by wave for ages in (30, 40] on current responses, before filling."""
-    current = current_survey(spark, root).select("response_id", "year", "score", "age_mid")
+    current = current_survey(spark, root, ["response_id", "year", "score", "age_mid"])
     rows = current.where(F.col("score").isNotNull() & (F.col("age_mid") > 30) & (F.col("age_mid") <= 40))
     return stats.score_stats(rows, ["year"])
 
@@ -66,17 +79,17 @@ def segment_score_distribution(spark: SparkSession, root: str, selections: Selec
 
 def score_error_band(spark: SparkSession, root: str) -> DataFrame:
     """Mean score per wave with deviation and standard-error bands."""
-    return stats.error_band(prepared_survey(spark, root), ["year"])
+    return stats.error_band(prepared_survey(spark, root, ["year", "score"]), ["year"])
 
 
 def score_distribution_by_ward_year(spark: SparkSession, root: str) -> DataFrame:
     """Score-level shares for every ward and wave pair."""
-    return stats.score_distribution(prepared_survey(spark, root), ["ward", "year"])
+    return stats.score_distribution(prepared_survey(spark, root, ["ward", "year", "score"]), ["ward", "year"])
 
 
 def score_share_long(spark: SparkSession, root: str) -> DataFrame:
     """Long-form count, wave total and share per observed (wave, score)."""
-    return stats.share_long(prepared_survey(spark, root), ["year"]) \
+    return stats.share_long(prepared_survey(spark, root, ["year", "score"]), ["year"]) \
         .select("year", "score", "responses", "year_total", "share")
 
 
@@ -87,21 +100,22 @@ def filter_options(spark: SparkSession, root: str, selections: Selections = None
 
 def feature_range(spark: SparkSession, root: str, selections: Selections = None) -> DataFrame:
     """Min and max of every numeric prepared column within a segment."""
-    prepared = prepared_survey(spark, root)
+    numeric = numeric_prepared(spark, root).columns
+    prepared = prepared_survey(spark, root, numeric + SEGMENT_COLUMNS)
     features = stats.numeric_columns(prepared, exclude=("response_id",))
     return stats.feature_range(seg.select_segment(seg.with_bins(prepared), selections), features)
 
 
 def feature_score_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of the score with every numeric prepared column."""
-    prepared = prepared_survey(spark, root)
+    prepared = numeric_prepared(spark, root)
     features = stats.numeric_columns(prepared, exclude=("response_id", "score"))
     return stats.score_correlation(prepared, features)
 
 
 def score_stats_by_feature(spark: SparkSession, root: str) -> DataFrame:
     """Score profile per distinct value of every numeric prepared column."""
-    prepared = prepared_survey(spark, root)
+    prepared = numeric_prepared(spark, root)
     features = stats.numeric_columns(prepared, exclude=("response_id", "score"))
     return stats.stats_by_feature_value(prepared, features)
 
@@ -114,7 +128,7 @@ def score_stats_for_feature(prepared: DataFrame, feature: str) -> DataFrame:
 
 def score_change_by_ward(spark: SparkSession, root: str) -> DataFrame:
     """Mean score per ward and wave and its change since the ward's previous wave."""
-    per = stats.score_stats(prepared_survey(spark, root), ["ward", "year"]).select(
+    per = stats.score_stats(prepared_survey(spark, root, ["ward", "year", "score"]), ["ward", "year"]).select(
         "ward", "year", "responses", "mean_score")
     return stats.change_from_previous(per, "ward", "year").select(
         "ward", "year", "responses", "mean_score", "prev_year", "prev_mean_score", "change")
@@ -159,7 +173,7 @@ def segment_score_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def ward_year_score_context(spark: SparkSession, root: str) -> DataFrame:
     """Responses and mean score per ward-year next to its crime and crash counts."""
-    current = current_survey(spark, root).select("response_id", "year", "ward", "score")
+    current = current_survey(spark, root, ["response_id", "year", "ward", "score"])
     scored = current.where(F.col("score").isNotNull() & F.col("ward").isNotNull())
     per = scored.groupBy("ward", "year").agg(F.count(F.lit(1)).alias("responses"),
                                              F.avg("score").alias("mean_score"))

@@ -6,10 +6,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicspark.sources.schemas import COPY_KEYS, SCHEMAS
 
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -41,16 +45,24 @@ def read_distinct(spark: SparkSession, root: str, name: str,
 def current_responses(survey: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per ``response_id``: the values of its latest-received row.
 
-    ``max_by`` over a struct is an aggregate with a partial (map-side) step, so
-    a response id holding a large share of the rows is reduced inside each map
+    Only ``columns`` are carried (all by default), so the scan reads just
+    those.  ``max_by`` is an aggregate with a partial (map-side) step, so a
+    response id holding a large share of the rows is reduced inside each map
     task before the shuffle instead of landing whole in one task.  Exact
-    copies of the winning row are identical, so they cannot change the result.
+    copies of the winning row are identical, so they cannot change the
+    result.  When every carried column is fixed-width, one ``max_by`` per
+    column keeps the aggregate a code-generated hash aggregate; otherwise a
+    single ``max_by`` over a struct keeps the row together.
     """
     if columns is None:
         columns = survey.columns
     others = [c for c in columns if c != "response_id"]
     if "received_at" not in others:
         others.append("received_at")
+    fields = {f.name: f.dataType for f in survey.schema.fields}
+    if all(isinstance(fields[c], _FIXED_WIDTH) for c in others):
+        return survey.groupBy("response_id").agg(
+            *[F.max_by(F.col(c), F.col("received_at")).alias(c) for c in others])
     latest = F.max_by(F.struct(*others), F.col("received_at")).alias("_cur")
     return (survey.groupBy("response_id").agg(latest)
             .select("response_id", *[F.col(f"_cur.{c}").alias(c) for c in others]))
