@@ -29,7 +29,7 @@ def with_bins(df: DataFrame, specs: tuple[BinSpec, ...] = DEFAULT_BINS) -> DataF
     return df.withColumns(cols)
 
 
-def _active(selections: Mapping[str, object] | None) -> dict[str, object]:
+def active_selections(selections: Mapping[str, object] | None) -> dict[str, object]:
     out = {}
     for name, value in (selections or {}).items():
         if name not in FILTER_ORDER:
@@ -43,7 +43,7 @@ def _active(selections: Mapping[str, object] | None) -> dict[str, object]:
 def selection_predicate(selections: Mapping[str, object] | None,
                         upto: int | None = None) -> Column:
     """Conjunction of the active selections (of the first ``upto`` filters)."""
-    active = _active(selections)
+    active = active_selections(selections)
     names = FILTER_ORDER if upto is None else FILTER_ORDER[:upto]
     pred = F.lit(True)
     for name in names:
@@ -59,7 +59,7 @@ def selection_predicate(selections: Mapping[str, object] | None,
 
 
 def is_unfiltered(selections: Mapping[str, object] | None) -> bool:
-    return not _active(selections)
+    return not active_selections(selections)
 
 
 def select_segment(df: DataFrame, selections: Mapping[str, object] | None) -> DataFrame:

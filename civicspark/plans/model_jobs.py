@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from civicspark.functions.columns import is_whole_in, round_half_even
 from civicspark.operators import boosting, importance
@@ -235,7 +236,6 @@ def trainability(labels: DataFrame, keys: tuple[str, ...] = (), folds: int = 5,
     keeps ``folds`` rows after its hold-out quota).  Works on the small
     (keys, label) count table only.
     """
-    from pyspark.sql.window import Window
     counts = labels.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("n"))
     whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
     n_all = F.sum("n").over(whole)
@@ -306,7 +306,11 @@ def explain_segment(spark: SparkSession, root: str, selections: Mapping[str, obj
 
 def explain_segment_model(spark: SparkSession, root: str, selections: Mapping[str, object] | None = None,
                           drill_feature: str | None = None):
-    """(ranked features, fitted model or None, score profile of the drill feature or None)."""
+    """(ranked features, fitted model or None, score profile by the drill feature or None).
+
+    The drill feature defaults to the top-ranked one; its profile is the
+    score statistics per raw value within the segment.
+    """
     check = segment_trainability(spark, root, selections).first()
     if not check["trainable"]:
         row = [(None, None, None, None, None, check["reason"])]
@@ -324,15 +328,19 @@ def explain_segment_model(spark: SparkSession, root: str, selections: Mapping[st
     else:
         trials, _, _ = _tune(labelled)
         params = best_params(trials)
-    metrics = _rounded_metrics(_predict_held_out(labelled, params)).first()
-    matrix = feature_matrix(segment)
-    model = fit_on_matrix(matrix, params)
+    seg_key = tuple(sorted((k, str(v)) for k, v in seg.active_selections(selections).items()))
+    metrics = _rounded_metrics(_predict_held_out(labelled, params, key=(root, "segment-train", seg_key, params))).first()
+    if seg.is_unfiltered(selections):
+        model = full_model(spark, root, params)
+    else:
+        model = _cached((root, "segment-all", seg_key, params), lambda: fit_on_matrix(feature_matrix(segment), params))
     ranked = importance.combined_importance(importance.split_importance(model.node_frame(spark)), top_n=5)
     result = ranked.select("rank", "feature", "combined_score",
                            F.lit(metrics["accuracy"]).cast("double").alias("accuracy"),
                            F.lit(metrics["weighted_f1"]).cast("double").alias("weighted_f1"),
                            F.lit(None).cast("string").alias("reason"))
-    profile = None
-    if drill_feature is not None:
-        profile = score_stats_for_feature(segment, drill_feature)
+    if drill_feature is None:
+        top = result.where(F.col("rank") == 1).select("feature").first()
+        drill_feature = top["feature"] if top else None
+    profile = score_stats_for_feature(segment, drill_feature) if drill_feature else None
     return result, model, profile

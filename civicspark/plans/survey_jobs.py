@@ -13,14 +13,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicspark.functions.bins import DEFAULT_BINS
+from civicspark.operators import context as ctx
 from civicspark.operators import segments as seg
 from civicspark.operators import stats
 from civicspark.operators.joins import broadcast_if_small
 from civicspark.plans.context_jobs import crashes, crimes
-from civicspark.plans.prepare import current_survey, prepared_survey
-from civicspark.operators import context as ctx
+from civicspark.plans.prepare import ENRICHED_FIELDS, PREPARED_COLUMNS, current_survey, prepared_survey
 
 Selections = Mapping[str, object] | None
 
@@ -36,8 +37,6 @@ def binned_survey(spark: SparkSession, root: str, columns: list[str] | None = No
 
 def numeric_prepared(spark: SparkSession, root: str) -> DataFrame:
     """The numeric columns of the prepared survey (no text or timestamps)."""
-    from civicspark.plans.prepare import ENRICHED_FIELDS, PREPARED_COLUMNS
-    from pyspark.sql import types as T
     numeric = {f.name for f in ENRICHED_FIELDS if isinstance(f.dataType, T.NumericType)}
     return prepared_survey(spark, root, [c for c in PREPARED_COLUMNS if c in numeric])
 
