@@ -7,6 +7,7 @@ job here reads the source tables through the prepared-survey plan.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -208,10 +209,15 @@ def _tune(labelled: DataFrame, candidates: int = 10) -> tuple[DataFrame, DataFra
     return trials, train, features
 
 
+def _trials_path(spark: SparkSession, root: str) -> str:
+    """Where the trials of the tables under ``root`` are stored."""
+    return job_path(spark, "tuning_trials", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
+
+
 def tune_model(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Search ten grid points by 5-fold CV, store the ranked trials, refit the best."""
     trials, train, features = _tune(labelled_rows(numeric_prepared(spark, root)))
-    path = out_path or job_path(spark, "tuning_trials")
+    path = out_path or _trials_path(spark, root)
     write_version(trials, path)
     stored = read_latest(spark, path)
     best = best_params(stored)
@@ -220,8 +226,9 @@ def tune_model(spark: SparkSession, root: str, out_path: str | None = None) -> D
     return stored.select("candidate", "eta", "min_child_weight", "gamma", "max_depth", "mean_f1", "rank")
 
 
-def stored_best_params(spark: SparkSession, path: str | None = None) -> boosting.BoostParams | None:
-    trials = read_latest(spark, path or job_path(spark, "tuning_trials"))
+def stored_best_params(spark: SparkSession, root: str) -> boosting.BoostParams | None:
+    """Rank-1 parameters of the latest stored search over the tables under ``root``."""
+    trials = read_latest(spark, _trials_path(spark, root))
     return None if trials is None else best_params(trials)
 
 
@@ -321,10 +328,10 @@ def explain_segment_model(spark: SparkSession, root: str, selections: Mapping[st
         *[c for c in binned.columns if c.endswith("_group") or c.endswith("_bin")])
     labelled = labelled_rows(segment)
     if seg.is_unfiltered(selections):
-        params = stored_best_params(spark)
+        params = stored_best_params(spark, root)
         if params is None:
             tune_model(spark, root)
-            params = stored_best_params(spark)
+            params = stored_best_params(spark, root)
     else:
         trials, _, _ = _tune(labelled)
         params = best_params(trials)
