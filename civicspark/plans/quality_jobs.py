@@ -169,3 +169,29 @@ def enrich_survey_ward_year(spark: SparkSession, root: str) -> DataFrame:
     return attach_ward_year(current, ward_year_context(spark, root)).select(
         "response_id", "year", "ward", "ward_crash_count", "ward_crime_count")
 
+
+
+def ward_traffic_context(spark: SparkSession, root: str) -> DataFrame:
+    """Per ward and year: mean bike and pedestrian counts of the stations in that ward.
+
+    A finer context than the citywide yearly means: each 15-minute count is
+    placed in its station's ward (stations without a ward, and retired
+    stations missing from the station list, are left out).  Counts are
+    aggregated per (station, year, mode) first, so the station table joins a
+    few rows per station rather than every interval.
+    """
+    rows = read_distinct(spark, root, "traffic_counts", ("location_id", "year", "mode", "count"))
+    per_station = (rows.where(F.col("mode").isin("Bike", "Ped") & F.col("year").isNotNull())
+                   .groupBy("location_id", "year", "mode")
+                   .agg(F.sum("count").alias("total"), F.count("count").alias("n"), F.count(F.lit(1)).alias("rows")))
+    stations = read_source(spark, root, "count_locations").select("location_id", "ward").distinct()
+    located = per_station.join(broadcast_if_small(stations.where(F.col("ward").isNotNull())), "location_id")
+    bike, ped = F.col("mode") == "Bike", F.col("mode") == "Ped"
+    agg = located.groupBy("ward", "year").agg(
+        F.countDistinct("location_id").alias("stations"),
+        F.sum(F.when(bike, F.col("rows"))).alias("bike_intervals"),
+        F.try_divide(F.sum(F.when(bike, F.col("total"))), F.sum(F.when(bike, F.col("n")))).alias("bike_count"),
+        F.sum(F.when(ped, F.col("rows"))).alias("ped_intervals"),
+        F.try_divide(F.sum(F.when(ped, F.col("total"))), F.sum(F.when(ped, F.col("n")))).alias("ped_count"))
+    return agg.select("ward", "year", "stations", F.coalesce("bike_intervals", F.lit(0)).alias("bike_intervals"),
+                      "bike_count", F.coalesce("ped_intervals", F.lit(0)).alias("ped_intervals"), "ped_count")
