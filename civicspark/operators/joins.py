@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.  Context
-# aggregates have one row per year or per ward-year, far below this.
-MAX_BROADCAST_ROWS = 2_000_000
+from civicspark.session import job_path, new_run_id
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise an aggregate, count it, and broadcast it only if small.
+def measured(df: DataFrame) -> DataFrame:
+    """An aggregate written to the shared folder and read back.
 
-    Beyond the limit the frame is returned as is and the join shuffles both
-    sides on the key (sort-merge), so the decision never depends on a guess.
+    Spark then knows its size in bytes: it broadcasts the table below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it.
+    Each call writes anew, so a change of the source tables is never missed.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    path = job_path(df.sparkSession, "measured", new_run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

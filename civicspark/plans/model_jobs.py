@@ -32,23 +32,6 @@ from civicspark.sources.store import read_latest, write_version
 SEED = 42
 NUM_CLASS = 5
 
-# Fitted models of this Python session, keyed by (data root, purpose, params).
-# Several jobs need the same fit (node table, importances, top-k); a model is
-# a bounded node table, so keeping it avoids repeating the whole training.
-_MODELS: dict[tuple, boosting.BoostedModel] = {}
-
-
-def clear_model_cache() -> None:
-    """Forget fitted models, e.g. after the source tables changed."""
-    _MODELS.clear()
-
-
-def _cached(key: tuple, fit_fn) -> boosting.BoostedModel:
-    if key not in _MODELS:
-        _MODELS[key] = fit_fn()
-    return _MODELS[key]
-
-
 # ---------------------------------------------------------------- preparation
 
 def prune_model_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +120,7 @@ def fit_on_matrix(matrix: DataFrame, params: boosting.BoostParams = boosting.Boo
 def full_model(spark: SparkSession, root: str,
                params: boosting.BoostParams = boosting.BoostParams()) -> boosting.BoostedModel:
     """The score model fitted on every labelled row of the prepared survey."""
-    return _cached((root, "all", params), lambda: fit_on_matrix(model_feature_matrix(spark, root), params))
+    return fit_on_matrix(model_feature_matrix(spark, root), params)
 
 
 def fit_score_model(spark: SparkSession, root: str,
@@ -157,19 +140,18 @@ def _train_test(labelled: DataFrame, seed: int = SEED) -> tuple[DataFrame, list[
     return ready.withColumn("fold", F.when(F.col("in_test"), 1).otherwise(0)), features
 
 
-def _predict_held_out(labelled: DataFrame, params: boosting.BoostParams, key: tuple | None = None) -> DataFrame:
+def _predict_held_out(labelled: DataFrame, params: boosting.BoostParams) -> DataFrame:
     """Fit on the training rows of the split, predict its test rows."""
     ready, features = _train_test(labelled)
     train = ready.where(~F.col("in_test")).select("response_id", "label", *features)
-    model = _cached(key, lambda: boosting.fit(train, features, params, NUM_CLASS)) if key \
-        else boosting.fit(train, features, params, NUM_CLASS)
+    model = boosting.fit(train, features, params, NUM_CLASS)
     return boosting.predict(model, ready.where(F.col("in_test")), keep=("response_id", "label"))
 
 
 def predict_scores(spark: SparkSession, root: str,
                    params: boosting.BoostParams = boosting.BoostParams()) -> DataFrame:
     """Held-out predictions of a model trained on the training rows only."""
-    return _predict_held_out(labelled_rows(numeric_prepared(spark, root)), params, key=(root, "train", params))
+    return _predict_held_out(labelled_rows(numeric_prepared(spark, root)), params)
 
 
 def _rounded_metrics(preds: DataFrame) -> DataFrame:
@@ -335,12 +317,11 @@ def explain_segment_model(spark: SparkSession, root: str, selections: Mapping[st
     else:
         trials, _, _ = _tune(labelled)
         params = best_params(trials)
-    seg_key = tuple(sorted((k, str(v)) for k, v in seg.active_selections(selections).items()))
-    metrics = _rounded_metrics(_predict_held_out(labelled, params, key=(root, "segment-train", seg_key, params))).first()
+    metrics = _rounded_metrics(_predict_held_out(labelled, params)).first()
     if seg.is_unfiltered(selections):
         model = full_model(spark, root, params)
     else:
-        model = _cached((root, "segment-all", seg_key, params), lambda: fit_on_matrix(feature_matrix(segment), params))
+        model = fit_on_matrix(feature_matrix(segment), params)
     ranked = importance.combined_importance(importance.split_importance(model.node_frame(spark)), top_n=5)
     result = ranked.select("rank", "feature", "combined_score",
                            F.lit(metrics["accuracy"]).cast("double").alias("accuracy"),

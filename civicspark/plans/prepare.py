@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from civicspark.operators import context as ctx
 from civicspark.operators.cleaning import fill_constant, fill_with_modes, prune_columns
-from civicspark.operators.joins import broadcast_if_small
+from civicspark.operators.joins import measured
 from civicspark.plans.context_jobs import crashes, crimes, traffic
 from civicspark.session import job_path
 from civicspark.sources.readers import current_responses, read_source
@@ -56,11 +56,11 @@ def current_survey(spark: SparkSession, root: str, columns: list[str] | None = N
 
 
 def attach_yearly(responses: DataFrame, yearly: DataFrame) -> DataFrame:
-    return responses.join(broadcast_if_small(yearly), "year", "left")
+    return responses.join(measured(yearly), "year", "left")
 
 
 def attach_ward_year(responses: DataFrame, ward_year: DataFrame) -> DataFrame:
-    return responses.join(broadcast_if_small(ward_year), ["year", "ward"], "left")
+    return responses.join(measured(ward_year), ["year", "ward"], "left")
 
 
 CONTEXT_TYPES = {c: (T.LongType() if c.endswith("_count") else T.DoubleType()) for c in CONTEXT_ORDER}

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from civicspark.functions.columns import ward_from_text
 from civicspark.functions.timeparse import parse_local_datetime, year_of
-from civicspark.operators.joins import broadcast_if_small
+from civicspark.operators.joins import measured
 from civicspark.plans.prepare import (attach_ward_year, attach_yearly, current_survey,
                                       ward_year_context, yearly_context)
 from civicspark.sources.readers import read_distinct, read_source
@@ -116,7 +116,7 @@ def traffic_station_year_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("intervals"), F.sum("count").alias("total_count"),
         F.avg("count").alias("mean_count"))
     stations = read_source(spark, root, "count_locations").select("location_id", "location_name", "ward").distinct()
-    return per.join(broadcast_if_small(stations), "location_id", "left").select(
+    return per.join(measured(stations), "location_id", "left").select(
         "location_id", "year", "mode", "intervals", "total_count", "mean_count", "location_name", "ward")
 
 
@@ -185,7 +185,7 @@ def ward_traffic_context(spark: SparkSession, root: str) -> DataFrame:
                    .groupBy("location_id", "year", "mode")
                    .agg(F.sum("count").alias("total"), F.count("count").alias("n"), F.count(F.lit(1)).alias("rows")))
     stations = read_source(spark, root, "count_locations").select("location_id", "ward").distinct()
-    located = per_station.join(broadcast_if_small(stations.where(F.col("ward").isNotNull())), "location_id")
+    located = per_station.join(measured(stations.where(F.col("ward").isNotNull())), "location_id")
     bike, ped = F.col("mode") == "Bike", F.col("mode") == "Ped"
     agg = located.groupBy("ward", "year").agg(
         F.countDistinct("location_id").alias("stations"),

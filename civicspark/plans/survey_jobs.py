@@ -19,7 +19,7 @@ from civicspark.functions.bins import DEFAULT_BINS
 from civicspark.operators import context as ctx
 from civicspark.operators import segments as seg
 from civicspark.operators import stats
-from civicspark.operators.joins import broadcast_if_small
+from civicspark.operators.joins import measured
 from civicspark.plans.context_jobs import crashes, crimes
 from civicspark.plans.prepare import ENRICHED_FIELDS, PREPARED_COLUMNS, current_survey, prepared_survey
 
@@ -176,8 +176,8 @@ def ward_year_score_context(spark: SparkSession, root: str) -> DataFrame:
     scored = current.where(F.col("score").isNotNull() & F.col("ward").isNotNull())
     per = scored.groupBy("ward", "year").agg(F.count(F.lit(1)).alias("responses"),
                                              F.avg("score").alias("mean_score"))
-    crime = broadcast_if_small(ctx.ward_year_crime_counts(crimes(spark, root)))
-    crash = broadcast_if_small(ctx.ward_year_crash_counts(crashes(spark, root)))
+    crime = measured(ctx.ward_year_crime_counts(crimes(spark, root)))
+    crash = measured(ctx.ward_year_crash_counts(crashes(spark, root)))
     return (per.join(crime, ["ward", "year"], "left").join(crash, ["ward", "year"], "left")
             .select("ward", "year", "responses", "mean_score",
                     F.coalesce("crime_count", F.lit(0)).cast("bigint").alias("crime_count"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicspark.functions.columns import is_whole_in, ward_from_text
 from civicspark.functions.timeparse import parse_local_datetime, year_of
-from civicspark.operators.joins import broadcast_if_small
+from civicspark.operators.joins import measured
 from civicspark.session import job_path
 from civicspark.sources.readers import distinct_rows, read_source
 from civicspark.sources.schemas import ANSWER_QUESTIONS, SURVEY_RESPONSES
@@ -117,7 +117,7 @@ def located_traffic(spark: SparkSession, root: str) -> DataFrame:
     rows = distinct_rows(traffic, "traffic_counts", traffic.columns)
     stations = read_source(spark, root, "count_locations").select(
         "location_id", F.col("ward").alias("location_ward"), F.lit(True).alias("location_known"))
-    joined = rows.join(broadcast_if_small(stations.distinct()), "location_id", "left")
+    joined = rows.join(measured(stations.distinct()), "location_id", "left")
     return joined.withColumn("location_known", F.coalesce(F.col("location_known"), F.lit(False)))
 
 

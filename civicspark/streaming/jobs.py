@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from civicspark.functions.columns import ward_from_text
 from civicspark.operators.cleaning import fill_constant, fill_with_modes, prune_columns
-from civicspark.operators.joins import broadcast_if_small
+from civicspark.operators.joins import measured
 from civicspark.plans.prepare import CONTEXT_ORDER, UNKNOWN_WARD, ward_year_context, yearly_context
 from civicspark.session import job_path
 from civicspark.sources.schemas import COPY_KEYS, SCHEMAS, SURVEY_RESPONSES
@@ -230,8 +230,8 @@ def stream_prepared_survey(spark: SparkSession, root: str, max_files: int | None
     """
     base = _job_root(spark, "prepared_survey", root)
     prepared_store = f"{base}/prepared"
-    yearly = broadcast_if_small(yearly_context(spark, root))
-    ward_year = broadcast_if_small(ward_year_context(spark, root))
+    yearly = measured(yearly_context(spark, root))
+    ward_year = measured(ward_year_context(spark, root))
 
     def rebuild(batch_id: int, current: DataFrame) -> None:
         if _already_applied(spark, prepared_store, batch_id):
