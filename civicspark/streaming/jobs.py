@@ -42,11 +42,12 @@ def _job_root(spark: SparkSession, name: str, root: str) -> str:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The table's files under ``root`` as a stream, deduplicated on its copy key."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """The table under ``root``, one file or a folder of part files, as a stream deduplicated on its copy key."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root).dropDuplicates(list(COPY_KEYS[name]))
+    # As a pattern, the path may name a single file, which Spark's file stream refuses otherwise.
+    return reader.parquet(f"{root.rstrip('/')}/{name}[.]parquet").dropDuplicates(list(COPY_KEYS[name]))
 
 
 def _already_applied(spark: SparkSession, path: str, batch_id: int) -> bool:
@@ -233,9 +234,7 @@ def stream_prepared_survey(spark: SparkSession, root: str, max_files: int | None
     yearly = measured(yearly_context(spark, root))
     ward_year = measured(ward_year_context(spark, root))
 
-    def rebuild(batch_id: int, current: DataFrame) -> None:
-        if _already_applied(spark, prepared_store, batch_id):
-            return
+    def rebuild(batch_id: int | None, current: DataFrame) -> None:
         scored = current.where(F.col("score").isNotNull())
         enriched = (scored.join(yearly, "year", "left").join(ward_year, ["year", "ward"], "left")
                     .select(*SURVEY_RESPONSES.fieldNames(), *CONTEXT_ORDER))
@@ -247,11 +246,19 @@ def stream_prepared_survey(spark: SparkSession, root: str, max_files: int | None
     store = f"{base}/table"
     inner = _current_sink(spark, store)
 
+    applied = []
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         inner(batch, batch_id)
-        rebuild(batch_id, read_latest(spark, store))
+        if not _already_applied(spark, prepared_store, batch_id):
+            rebuild(batch_id, read_latest(spark, store))
+            applied.append(batch_id)
 
     _run(read_stream(spark, root, "survey_responses", max_files), sink, f"{base}/checkpoint")
+    current = read_latest(spark, store)
+    if not applied and current is not None:
+        # No submission came in, but the context tables may have changed.
+        rebuild(latest_commit(spark, store).get("batch_id"), current)
     out = read_latest(spark, prepared_store)
     if out is None:
         return _empty(spark, T.StructType([]))

@@ -55,3 +55,33 @@ def test_crime_monthly_counts_over_batches(spark, data_dir):
     got = S.stream_crime_monthly_counts(spark, os.path.join(folder, "*"), max_files=1).toPandas()
     want = reference(os.path.join(data_dir, "sf0.001"), "stream_crime_monthly_counts")
     assert compare(got, want) is None
+
+
+def test_tables_stored_as_folders_of_part_files_give_the_same_result(spark, data_dir, tmp_path):
+    reports = spark.read.parquet(f"{data_dir}/sf0.001/crime_reports.parquet")
+    for kind, parts in (("one", 1), ("three", 3)):
+        reports.repartition(parts).write.parquet(str(tmp_path / kind / "crime_reports.parquet"))
+    results = [sorted(map(tuple, S.stream_crime_monthly_counts(spark, root).collect()), key=str)
+               for root in (f"{data_dir}/sf0.001", str(tmp_path / "one"), str(tmp_path / "three"))]
+    assert results[0] and results[0] == results[1] == results[2]
+
+
+def test_changed_context_reaches_reports_and_streams_in_one_session(spark, data_dir, tmp_path):
+    from civicspark.plans.prepare import prepare_survey
+
+    for name in ("survey_responses", "crash_reports", "traffic_counts"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/sf0.001/{name}.parquet")
+    reports = spark.read.parquet(f"{data_dir}/sf0.001/crime_reports.parquet").where("year_reported = 2019")
+    link = tmp_path / "crime_reports.parquet"
+    counts = []
+    for share in (2, 1):
+        version = tmp_path / f"version-{share}"
+        reports.where(f"pmod(incident_id, 2) < {share}").write.parquet(str(version))
+        link.unlink(missing_ok=True)
+        link.symlink_to(version)
+        expected = reports.where(f"pmod(incident_id, 2) < {share}").select("incident_id", "offense_seq").distinct().count()
+        for job in (prepare_survey, S.stream_prepared_survey):
+            seen = {r[0] for r in job(spark, str(tmp_path)).where("year = 2019").select("crime_count").distinct().collect()}
+            assert seen == {expected}
+        counts.append(expected)
+    assert counts[0] > counts[1]
