@@ -8,10 +8,11 @@ from civicspark.session import job_path, new_run_id
 
 
 def measured(df: DataFrame) -> DataFrame:
-    """An aggregate written to the shared folder and read back.
+    """A table written to the shared folder and read back.
 
     Spark then knows its size in bytes: it broadcasts the table below
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it.
+    Steps that pass over it more than once don't compute it again.
     Each call writes anew, so a change of the source tables is never missed.
     """
     path = job_path(df.sparkSession, "measured", new_run_id())

@@ -7,7 +7,6 @@ job here reads the source tables through the prepared-survey plan.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +20,13 @@ from civicspark.operators import segments as seg
 from civicspark.operators.cleaning import column_modes, null_counts, prune_columns
 from civicspark.operators.features import (SCALED_COLUMNS, apply_minmax, feature_matrix, feature_names,
                                            fit_minmax, fit_transform, labelled_rows, transform)
+from civicspark.operators.joins import measured
 from civicspark.operators.metrics import accuracy_and_weighted_f1
 from civicspark.operators.sampling import holdout_split as split_rows
 from civicspark.operators.tuning import best_params, cross_validate, draw_candidates
-from civicspark.plans.prepare import enriched_survey, prepared_survey, current_survey
+from civicspark.plans.prepare import ENRICHED_FIELDS, current_survey, prepared_survey
 from civicspark.plans.survey_jobs import SEGMENT_COLUMNS, binned_survey, numeric_prepared, score_stats_for_feature
-from civicspark.session import job_path
+from civicspark.session import output_path
 from civicspark.sources.store import read_latest, write_version
 
 SEED = 42
@@ -36,8 +36,7 @@ NUM_CLASS = 5
 
 def prune_model_columns(spark: SparkSession, root: str) -> DataFrame:
     """Which enriched-survey columns are kept for modelling, and in what order."""
-    fields = enriched_survey(spark, root).schema.fields
-    kept = prune_columns(fields)
+    kept = prune_columns(ENRICHED_FIELDS)
     rows = [(i, name, is_num) for i, (name, is_num) in enumerate(kept, start=1)]
     return spark.createDataFrame(rows, "position int, column_name string, is_numeric boolean")
 
@@ -72,11 +71,11 @@ def scale_context_features(spark: SparkSession, root: str) -> DataFrame:
 
 def model_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Labelled feature table the score model trains on."""
-    return feature_matrix(numeric_prepared(spark, root))
+    return feature_matrix(measured(numeric_prepared(spark, root)))
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
-    return split_rows(labelled_rows(prepared_survey(spark, root, ["score"])), seed=SEED)
+    return split_rows(measured(labelled_rows(prepared_survey(spark, root, ["score"]))), seed=SEED)
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +105,8 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training
 
-def _store_nodes(spark: SparkSession, model: boosting.BoostedModel, name: str) -> DataFrame:
-    path = job_path(spark, name)
+def _store_nodes(spark: SparkSession, root: str, model: boosting.BoostedModel, name: str) -> DataFrame:
+    path = output_path(spark, root, name)
     write_version(model.node_frame(spark), path)
     return read_latest(spark, path)
 
@@ -127,12 +126,12 @@ def fit_score_model(spark: SparkSession, root: str,
                     params: boosting.BoostParams = boosting.BoostParams()) -> DataFrame:
     """Fit the model on every labelled row; store and return its node table."""
     model = full_model(spark, root, params)
-    return _store_nodes(spark, model, "score_model_nodes").select(*boosting.NODE_SCHEMA.fieldNames())
+    return _store_nodes(spark, root, model, "score_model_nodes").select(*boosting.NODE_SCHEMA.fieldNames())
 
 
-def _train_test(labelled: DataFrame, seed: int = SEED) -> tuple[DataFrame, list[str]]:
+def train_test(labelled: DataFrame, seed: int = SEED) -> tuple[DataFrame, list[str]]:
     """Split, then scale and fill with statistics of the training rows only."""
-    split = split_rows(labelled, seed=seed)
+    split = measured(split_rows(measured(labelled), seed=seed))
     features = feature_names(labelled)
     train = split.where(~F.col("in_test"))
     scaling, fills = fit_transform(train, features)
@@ -142,7 +141,7 @@ def _train_test(labelled: DataFrame, seed: int = SEED) -> tuple[DataFrame, list[
 
 def _predict_held_out(labelled: DataFrame, params: boosting.BoostParams) -> DataFrame:
     """Fit on the training rows of the split, predict its test rows."""
-    ready, features = _train_test(labelled)
+    ready, features = train_test(labelled)
     train = ready.where(~F.col("in_test")).select("response_id", "label", *features)
     model = boosting.fit(train, features, params, NUM_CLASS)
     return boosting.predict(model, ready.where(F.col("in_test")), keep=("response_id", "label"))
@@ -184,7 +183,7 @@ def top_k_per_metric(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- tuning
 
 def _tune(labelled: DataFrame, candidates: int = 10) -> tuple[DataFrame, DataFrame, list[str]]:
-    split = split_rows(labelled, seed=SEED)
+    split = measured(split_rows(measured(labelled), seed=SEED))
     features = feature_names(labelled)
     train = split.where(~F.col("in_test")).select("response_id", "label", "fold", *features)
     trials = cross_validate(train, features, draw_candidates(candidates, SEED), folds=5, num_class=NUM_CLASS)
@@ -193,7 +192,7 @@ def _tune(labelled: DataFrame, candidates: int = 10) -> tuple[DataFrame, DataFra
 
 def _trials_path(spark: SparkSession, root: str) -> str:
     """Where the trials of the tables under ``root`` are stored."""
-    return job_path(spark, "tuning_trials", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
+    return output_path(spark, root, "tuning_trials")
 
 
 def tune_model(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -204,7 +203,7 @@ def tune_model(spark: SparkSession, root: str, out_path: str | None = None) -> D
     stored = read_latest(spark, path)
     best = best_params(stored)
     refit = boosting.fit(train.drop("fold"), features, best, NUM_CLASS)
-    _store_nodes(spark, refit, "tuned_model_nodes")
+    _store_nodes(spark, root, refit, "tuned_model_nodes")
     return stored.select("candidate", "eta", "min_child_weight", "gamma", "max_depth", "mean_f1", "rank")
 
 
@@ -230,7 +229,7 @@ def trainability(labels: DataFrame, keys: tuple[str, ...] = (), folds: int = 5,
     n_all = F.sum("n").over(whole)
     t = F.ceil(F.lit(test_share) * n_all).cast("bigint")
     q = (counts.withColumn("_N", n_all).withColumn("_T", t)
-         .withColumn("_base", F.floor(F.col("_T") * F.col("n") / F.col("_N")).cast("bigint"))
+         .withColumn("_base", F.expr("_T * n div _N"))
          .withColumn("_rem", F.pmod(F.col("_T") * F.col("n"), F.col("_N"))))
     order = whole.orderBy(F.col("_rem").desc(), F.col("label"))
     q = (q.withColumn("_left", F.col("_T") - F.sum("_base").over(whole))

@@ -25,7 +25,7 @@ from civicspark.operators import context as ctx
 from civicspark.operators.cleaning import fill_constant, fill_with_modes, prune_columns
 from civicspark.operators.joins import measured
 from civicspark.plans.context_jobs import crashes, crimes, traffic
-from civicspark.session import job_path
+from civicspark.session import output_path
 from civicspark.sources.readers import current_responses, read_source
 from civicspark.sources.schemas import SURVEY_RESPONSES
 from civicspark.sources.store import read_latest, write_version
@@ -118,7 +118,7 @@ def prepare_survey(spark: SparkSession, root: str, out_path: str | None = None)
     """
     prepared = prepared_survey(spark, root)
     order = prepared.columns
-    path = out_path or job_path(spark, "prepared_survey")
+    path = out_path or output_path(spark, root, "prepared_survey")
     write_version(prepared, path, partition_by=["year"])
     return read_latest(spark, path).select(*order)
 

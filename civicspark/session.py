@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -47,12 +48,16 @@ def storage_root(spark: SparkSession) -> str:
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
     every executor can reach.  Only when the session has none (local runs and
     tests) a fresh private folder is made and registered as the checkpoint
-    directory, so that ``DataFrame.checkpoint`` works the same way.
+    directory, so that ``DataFrame.checkpoint`` works the same way.  On a
+    cluster such a folder would be another one on every machine, so there the
+    setting is required.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="civicspark-")
     spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
@@ -71,6 +76,11 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), "civicspark", *parts])
 
 
+def output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """A path for one job's output over the tables in ``root``; other folders have other paths."""
+    return job_path(spark, *parts, hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civicspark.functions.columns import is_whole_in, ward_from_text
 from civicspark.functions.timeparse import parse_local_datetime, year_of
 from civicspark.operators.joins import measured
-from civicspark.session import job_path
+from civicspark.session import output_path
 from civicspark.sources.readers import distinct_rows, read_source
 from civicspark.sources.schemas import ANSWER_QUESTIONS, SURVEY_RESPONSES
 from civicspark.sources.store import read_latest, write_version
@@ -24,18 +24,18 @@ from civicspark.sources.store import read_latest, write_version
 WAVE_YEARS = (2011, 2023)
 
 
-def _publish(checked: DataFrame, good: Column, spark: SparkSession, name: str,
+def _publish(checked: DataFrame, good: Column, spark: SparkSession, root: str, name: str,
              out_path: str | None, partition_by: list[str] | None = None,
-             quarantine_partition: list[str] | None = None) -> str:
-    """Write passing rows and the quarantine from one persisted frame."""
-    base = out_path or job_path(spark, name)
+             quarantine_partition: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write passing rows and the quarantine from one persisted frame; return both as stored."""
+    base = out_path or output_path(spark, root, name)
     kept = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_version(kept.where(good), f"{base}/clean", partition_by=partition_by)
         write_version(kept.where(~good), f"{base}/quarantine", partition_by=quarantine_partition)
     finally:
         kept.unpersist()
-    return base
+    return tuple(read_latest(spark, f"{base}/{part}", checked.schema) for part in ("clean", "quarantine"))
 
 
 def survey_checks() -> Column:
@@ -73,9 +73,8 @@ def checked_survey(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_survey_responses(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Current, valid survey responses with their first arrival and version count."""
-    base = _publish(checked_survey(spark, root), F.col("failed_check").isNull(), spark,
-                    "ingest_survey_responses", out_path, partition_by=["year"])
-    clean = read_latest(spark, f"{base}/clean")
+    clean, _ = _publish(checked_survey(spark, root), F.col("failed_check").isNull(), spark, root,
+                        "ingest_survey_responses", out_path, partition_by=["year"])
     return clean.select("response_id", "year", "received_at", "score", "ward",
                         "first_received_at", "versions")
 
@@ -89,11 +88,10 @@ def ingest_crime_reports(spark: SparkSession, root: str, out_path: str | None =
     """Distinct crime offense rows with a numeric ward; unusable rows quarantined."""
     rows = cleaned_crimes(spark, root)
     good = F.col("year_reported").isNotNull() & F.col("ward_num").isNotNull()
-    _publish(rows.withColumn("quarantine_reason",
-                             F.when(F.col("year_reported").isNull(), "null year_reported")
-                             .when(F.col("ward_num").isNull(), "null ward_num")),
-             good, spark, "ingest_crime_reports", out_path, partition_by=["year_reported"])
-    return rows.select("incident_id", "offense_seq", "year_reported", "ward_num", "offense", "shift")
+    reason = (F.when(F.col("year_reported").isNull(), "null year_reported")
+              .when(F.col("ward_num").isNull(), "null ward_num"))
+    clean, quarantine = _publish(rows.withColumn("quarantine_reason", reason), good, spark, root, "ingest_crime_reports", out_path, partition_by=["year_reported"])
+    return clean.unionByName(quarantine).select("incident_id", "offense_seq", "year_reported", "ward_num", "offense", "shift")
 
 
 def parsed_crashes(spark: SparkSession, root: str) -> DataFrame:
@@ -107,9 +105,9 @@ def ingest_crash_reports(spark: SparkSession, root: str, out_path: str | None =
     """Distinct crashes with a wall-clock crash time and year; unparsed ones quarantined."""
     rows = parsed_crashes(spark, root)
     good = F.col("crash_at").isNotNull()
-    _publish(rows.withColumn("quarantine_reason", F.when(~good, "crash_time does not parse")),
-             good, spark, "ingest_crash_reports", out_path)
-    return rows.select("crash_id", "crash_time", "crash_at", "crash_year", "ward", "severity")
+    clean, quarantine = _publish(rows.withColumn("quarantine_reason", F.when(~good, "crash_time does not parse")),
+                                 good, spark, root, "ingest_crash_reports", out_path)
+    return clean.unionByName(quarantine).select("crash_id", "crash_time", "crash_at", "crash_year", "ward", "severity")
 
 
 def located_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +122,7 @@ def located_traffic(spark: SparkSession, root: str) -> DataFrame:
 def ingest_traffic_counts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Distinct 15-minute counts flagged by whether their station is known."""
     rows = located_traffic(spark, root)
-    _publish(rows, F.col("location_known"), spark, "ingest_traffic_counts", out_path,
-             partition_by=["year"], quarantine_partition=["year"])
-    return rows.select("count_id", "location_id", "year", "mode", "count", "location_known", "location_ward")
+    clean, quarantine = _publish(rows, F.col("location_known"), spark, root, "ingest_traffic_counts", out_path,
+                                 partition_by=["year"], quarantine_partition=["year"])
+    return clean.unionByName(quarantine).select(
+        "count_id", "location_id", "year", "mode", "count", "location_known", "location_ward")

@@ -21,8 +21,6 @@ stored result.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,14 +29,13 @@ from civicspark.functions.columns import ward_from_text
 from civicspark.operators.cleaning import fill_constant, fill_with_modes, prune_columns
 from civicspark.operators.joins import measured
 from civicspark.plans.prepare import CONTEXT_ORDER, UNKNOWN_WARD, ward_year_context, yearly_context
-from civicspark.session import job_path
+from civicspark.session import output_path
 from civicspark.sources.schemas import COPY_KEYS, SCHEMAS, SURVEY_RESPONSES
 from civicspark.sources.store import latest_commit, read_latest, write_version
 
 
 def _job_root(spark: SparkSession, name: str, root: str) -> str:
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return job_path(spark, "streams", name, tag)
+    return output_path(spark, root, "streams", name)
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
