@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,22 +141,27 @@ def repeated_ranges(docs: DataFrame, symbols: Symbols, window: int, gram: int) -
     firsts = spark.sparkContext.broadcast(_filter(
         kinds.select(F.col("content").bitwiseXOR(F.shiftleft("least", 40)).alias("owner")), "owner"))
 
-    def single(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def single(rows: Iterator[pa.RecordBatch], wanted: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
         for part in slices(rows, "text"):
             values, anchor, content, of, text, first, count, at = candidates(part)
             edge = _passes(crowded.value, anchor) & _passes(firsts.value, content ^ of.view(np.uint64) << np.uint64(40))
             of, text, first, count, at = of[edge], text[edge], first[edge], count[edge], at[edge]
             step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
             first, at = np.repeat(first, count) + step, np.repeat(at, count) + step
+            of, text, content = np.repeat(of, count), np.repeat(text, count), stretches(values, first, first + window)
+            if wanted is not None:
+                found = _passes(wanted.value, content)
+                of, text, content, at = of[found], text[found], content[found], at[found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(stretches(values, first, first + window).view(np.int64)), pa.array(np.repeat(of, count)),
-                 part.column("version").take(pa.array(np.repeat(text, count))), pa.array(at)],
+                [pa.array(content.view(np.int64)), pa.array(of), part.column("version").take(pa.array(text)), pa.array(at)],
                 ["content", "of", "version", "first"])
 
-    windows = stored(versions.mapInArrow(single, "content long, of long, version long, first long"), "edge-windows")
-    known = stored(windows.groupBy("content").agg(F.min("of").alias("least"), F.max("of").alias("most"))
+    # Most single windows occur once.  Hashing them again costs less than writing and shuffling them with their places.
+    layout = "content long, of long, version long, first long"
+    known = stored(versions.mapInArrow(single, layout).groupBy("content").agg(F.min("of").alias("least"), F.max("of").alias("most"))
                    .where("least < most").drop("most"), "known-windows")
-    alone = (windows.join(known, "content").where("of > least")
+    repeated = spark.sparkContext.broadcast(_filter(known, "content"))
+    alone = (versions.mapInArrow(lambda rows: single(rows, repeated), layout).join(known, "content").where("of > least")
              .select("of", "version", "first", (F.col("first") + window).alias("end")))
     return (later.unionByName(alone).groupBy("of", "version")
             .agg(F.collect_list(F.struct("first", "end")).alias("ranges")))
