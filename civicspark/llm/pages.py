@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +27,9 @@ _TAG = re.compile(r"""<(?:!--(?:.*?-->|.*)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Elements whose text is never shown as text of the page.
-UNSEEN = frozenset("script style template noscript title textarea select option button svg iframe object math".split())
+UNSEEN = frozenset("script style template noscript title textarea select datalist option button svg iframe object math".split())
+#: Those that hold characters only: without an end tag, they reach to the end of the page.
+RAW = frozenset("script style textarea title".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; all others start and end a block.
@@ -67,6 +69,59 @@ def _mark(tag: str, attributes: str, outer: int) -> int:
     return 1 if outer >= 0 and (tag in FOR_TAGS or names & FOR) else outer
 
 
+def _tags(page: str) -> tuple[list[re.Match], dict[int, int]]:
+    """The page's tags, and for each unseen element where the text after it goes on.
+
+    An element without an end tag of its own is empty if it closes itself, and
+    otherwise ends where the next block starts or an outer one ends.
+    """
+    tags: list[re.Match] = []
+    after: dict[int, int] = {}
+    open_: list[tuple[str, int]] = []
+    depth: Counter[str] = Counter()
+    waiting: list[int] = []
+    at = 0
+    while tag := _TAG.search(page, at):
+        at = tag.end()
+        if not tag[2]:
+            tags.append(tag)
+            continue
+        name, start = tag[2].lower(), tag.start()
+        empty = not tag[1] and page[at - 2] == "/"
+        drawn = depth["svg"] or depth["math"]
+        if name not in INLINE and name not in VOID:
+            for k in waiting:
+                after[k] = start
+            waiting.clear()
+        tags.append(tag)
+        if tag[1]:
+            if name not in INLINE and depth[name]:
+                while True:
+                    inner, k = open_.pop()
+                    depth[inner] -= 1
+                    if inner == name:
+                        break
+                if name in UNSEEN:
+                    after[k] = at
+        elif name in RAW and not (drawn and (empty or name == "title")):
+            end = re.compile(f"</{name}[^>]*>", re.I).search(page, at)
+            at = after[start] = end.end() if end else len(page)
+        elif name in VOID or name in INLINE:
+            continue
+        elif empty and (drawn or name in ("svg", "math")):
+            after[start] = at
+        else:
+            while name not in UNSEEN and open_ and open_[-1][0] == "p":
+                depth[open_.pop()[0]] -= 1
+            open_.append((name, start))
+            depth[name] += 1
+            if name in UNSEEN:
+                after[start] = at if empty else len(page)
+                if not empty:
+                    waiting.append(start)
+    return tags, after
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order; white space inside each is one space."""
     found: list[Block] = []
@@ -84,8 +139,10 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    while at < len(page):
-        tag = _TAG.search(page, at)
+    tags, after = _tags(page)
+    for tag in (*tags, None):
+        if tag and tag.start() < at:
+            continue
         text = page[at:tag.start() if tag else len(page)]
         if text:
             parts.append(text)
@@ -104,8 +161,7 @@ def blocks(page: str) -> list[Block]:
                 del open_[depth:]
             links = sum(x[0] == "a" for x in open_)
         elif name in UNSEEN:
-            end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = after[tag.start()]
         elif name in VOID:
             parts.append(" ")
             if name == "hr":

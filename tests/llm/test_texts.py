@@ -177,6 +177,14 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert found[1] == "Title\nA long paragraph about & with many words in it.\nShort." and found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize("above", [
+    "<datalist><option value=a><option value=b></datalist>", "<svg class=icon />", "<svg class=icon>", "<option>Hidden",
+    "<nav><button>Hidden</nav>", "<iframe src=x />", "<svg><title>Hidden</title><path d=x /></svg>", "<button><div>Hidden</div></button>"])
+@pytest.mark.parametrize("below", ["", "<svg></svg><select><option>Hidden</option></select><button>Hidden</button><iframe></iframe>"])
+def test_text_below_an_element_without_end_tag_stays(above, below):
+    assert pages.main_text(f"<body>{above}<article><p>Text of the article.</p></article>{below}") == "Text of the article."
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(2)
     for _ in range(300):
