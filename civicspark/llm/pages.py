@@ -36,7 +36,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 #: Elements, and words in class, id or role, that speak for or against the text inside.
-AGAINST_TAGS = frozenset("nav aside footer form menu dialog".split())
+AGAINST_TAGS = frozenset("nav aside footer menu dialog".split())
 FOR_TAGS = frozenset("article main".split())
 AGAINST = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie "
                     "cookies consent dialog disqus footer form login menu modal nav navbar navigation newsletter notice "
@@ -46,7 +46,10 @@ FOR = frozenset("article articlebody content entry main post story".split())
 #: Against the text, unless an article holds it: there it is the article's own heading.
 HEADER = frozenset("header masthead topbar".split())
 
-SURE, NEAR = 60, (12, 6, 3)
+#: What an element and what a name costs, and what neighbours pay.  A long text between others outweighs a name.
+SURE, NAMED, NEAR = 60, 26, (12, 6, 3)
+#: An element with most of the page's text, and so many times the text that no name speaks against elsewhere, is no boilerplate.
+BULK = 3
 
 
 @dataclass
@@ -55,18 +58,24 @@ class Block:
     linked: int  # characters inside links
     path: tuple[int, ...]  # numbers of the open elements, outermost first
     mark: int  # 1 inside content, -1 inside boilerplate, 0 unknown
+    named: int  # number of the innermost element whose name speaks against the text, negative if an article is inside, or 0
     heading: bool
 
 
-def _mark(tag: str, attributes: str, outer: int) -> int:
-    """What an element says about its text; ``outer`` is what its parent said."""
+def _mark(tag: str, attributes: str, number: int, outer: tuple[int, int]) -> tuple[int, int]:
+    """``mark`` and ``named`` of the text in element ``number``; ``outer`` has those of its parent."""
+    if tag in ("html", "body"):
+        return 0, 0  # their names tell what else the page has
+    mark, named = outer
     names = set(re.split(r"[^a-z]+", " ".join(_NAMES.findall(attributes)).lower())) if attributes else set()
-    if tag in AGAINST_TAGS or names & AGAINST:
-        return -1
-    if outer == 0 and (tag in HEADER or names & HEADER):
-        return -1
+    if tag in AGAINST_TAGS or mark == 0 and tag in HEADER:
+        return -1, named
+    if tag in FOR_TAGS and mark >= 0 and (tag == "main" or named <= 0 or not names & AGAINST):
+        return 1, 0 if tag == "main" else -abs(named)
+    if tag == "form" or names & AGAINST or mark == 0 and names & HEADER:
+        return mark, number
     # Boilerplate stays what it is, whatever the elements inside are called.
-    return 1 if outer >= 0 and (tag in FOR_TAGS or names & FOR) else outer
+    return 1 if mark >= 0 and names & FOR else mark, named
 
 
 def _tags(page: str) -> tuple[list[re.Match], dict[int, int]]:
@@ -125,7 +134,7 @@ def _tags(page: str) -> tuple[list[re.Match], dict[int, int]]:
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order; white space inside each is one space."""
     found: list[Block] = []
-    open_: list[tuple[str, int, int]] = []
+    open_: list[tuple[str, int, tuple[int, int]]] = []
     parts: list[str] = []
     linked = at = number = links = 0
 
@@ -134,7 +143,7 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
             outer = [x for x in open_ if x[0] not in INLINE]
-            found.append(Block(text, min(linked, len(text)), tuple(x[1] for x in outer), outer[-1][2] if outer else 0,
+            found.append(Block(text, min(linked, len(text)), tuple(x[1] for x in outer), *(outer[-1][2] if outer else (0, 0)),
                                any(re.fullmatch("h[1-6]", x[0]) for x in outer[-2:])))
         parts.clear()
         linked = 0
@@ -174,16 +183,34 @@ def blocks(page: str) -> list[Block]:
                     open_.pop()
                 links = 0
             number += 1
-            open_.append((name, number, _mark(name, tag[3] or "", open_[-1][2] if open_ else 0)))
+            open_.append((name, number, _mark(name, tag[3] or "", number, open_[-1][2] if open_ else (0, 0))))
             links += name == "a"
     close_block()
     return found
 
 
-def _leaning(block: Block) -> int:
+def _bulk(found: list[Block]) -> set[int]:
+    """The elements that hold the page's content whatever their name; links and sure boilerplate don't count."""
+    if not any(block.named for block in found):
+        return set()
+    inside: Counter[int] = Counter()
+    free: Counter[int] = Counter()  # text that no name speaks against; 0 stands for the page
+    for block in found:
+        if block.mark >= 0:
+            size = len(block.text) - block.linked
+            for number in (0, *block.path):
+                inside[number] += size
+                free[number] += size if block.named <= 0 else 0
+    return {k for k, size in inside.items() if 2 * size > inside[0] and size > BULK * (free[0] - free[k])}
+
+
+def _leaning(block: Block, bulk: set[int]) -> int:
     """How much cheaper it is to call the block content than boilerplate."""
     words = min(len(block.text) // 6, 40)
-    return block.mark * SURE + words // 2 + 4 * block.heading - 30 * block.linked // len(block.text) - 2
+    mark = block.mark * SURE
+    if block.named and block.mark >= 0 and abs(block.named) not in bulk:
+        mark = -NAMED if block.named > 0 else 0  # an article inside may be the page's own or a teaser: its text tells
+    return mark + words // 2 + 4 * block.heading - 30 * block.linked // len(block.text) - 2
 
 
 def cut(leaning: list[int], edges: dict[tuple[int, int], int]) -> list[bool]:
@@ -235,6 +262,7 @@ def cut(leaning: list[int], edges: dict[tuple[int, int], int]) -> list[bool]:
 def main_text(page: str) -> str:
     """The page's content blocks in order, one per line."""
     found = blocks(page)
+    bulk = _bulk(found)
     edges: dict[tuple[int, int], int] = {}
     latest: dict[tuple[int, ...], int] = {}
     for k, block in enumerate(found):
@@ -246,7 +274,7 @@ def main_text(page: str) -> str:
         if latest.get(parent, k - 1) != k - 1:
             edges[latest[parent], k] = NEAR[1]  # siblings, with something else between them
         latest[parent] = k
-    return "\n".join(b.text for b, kept in zip(found, cut([_leaning(b) for b in found], edges)) if kept)
+    return "\n".join(b.text for b, kept in zip(found, cut([_leaning(b, bulk) for b in found], edges)) if kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

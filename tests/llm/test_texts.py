@@ -185,6 +185,23 @@ def test_text_below_an_element_without_end_tag_stays(above, below):
     assert pages.main_text(f"<body>{above}<article><p>Text of the article.</p></article>{below}") == "Text of the article."
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="post has-sidebar">{}', '<div class="layout-with-sidebar"><article>{}</article></div>', '<div class="search-page">{}</div>',
+    '<div class="search-page"><main>{}</main></div>', '<form id=page>{}</form>', '<article class="post tag-social">{}</article>',
+    '<div class=widget><article>{}</article></div><div class=related><p>' + "Other news. " * 60 + "</p></div>"])
+def test_names_around_the_content_do_not_hide_it(page):
+    text = "A paragraph of the article that says a little more than its heading. " * 3
+    around = '<nav><a href="/">Home</a></nav><div class=sidebar><p>Read our other news.</p></div>'
+    comments = f"<div id=comments><p>I liked it.</p><p>{text}</p></div><div class=related><article><a href=/b>Another one</a></article></div>"
+    found = pages.main_text(around + page.format(f"<h1>Title</h1><p>{text}</p><p>Short.</p><p>{text}</p>") + comments)
+    assert found == f"Title\n{text.strip()}\nShort.\n{text.strip()}"
+
+
+def test_a_long_text_between_others_outweighs_its_name():
+    text = "A paragraph of the article that says a little more than its heading. " * 5
+    assert pages.main_text(f"<article><p>{text}</p><div class=promotion>{text}</div><p>{text}</p></article>").count("\n") == 2
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(2)
     for _ in range(300):
