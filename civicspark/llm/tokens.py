@@ -37,7 +37,9 @@ class WordTokenizer:
     """Encodes texts word by word, each different word once.
 
     This gives the ids of the whole text for tokenizers that lower-case, drop
-    white space and never join a letter with a mark that follows it.
+    white space and never join a letter with a mark that follows it.  Texts with
+    an added token's content, in any case, are encoded whole: the tokenizer looks
+    for these before it does anything else.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -45,8 +47,13 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.added = [x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
+    def _words(self, text: bytes) -> list[bytes]:
+        lower = text.lower()
+        return [text] if any(x in lower for x in self.added) else _CLOSING.sub(b" ", lower).split()
+
     def _forget(self) -> None:
         # The end of a text is a word of its own: no word holds a line break.
         self.known: dict[bytes, int] = {b"\n": 0}
@@ -63,7 +70,7 @@ class WordTokenizer:
         """All ids of the texts in a row, the end id after each, and how many each text has."""
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        words = [x for text in batch for x in (*_CLOSING.sub(b" ", text.lower()).split(), b"\n")]
+        words = [x for text in batch for x in (*self._words(text), b"\n")]
         if new := list(set(words).difference(self.known)):
             self._learn(new)
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))

@@ -132,6 +132,19 @@ def test_token_table_holds_what_the_tokenizer_gives(spark, docs, by_id, tmp_path
         start += len(expected)
 
 
+def test_texts_with_added_tokens_are_encoded_whole():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    added = [x.content for x in plain.get_added_tokens_decoder().values()]
+    texts = [text for x in added for text in (f"end {x} next", f"end {x}", x, f"{x.upper()}x", f"A{x}b {x.upper()}, c.", f"{x} " * 50)]
+    texts = ["Before, it's plain.", *texts, "end next", "", *texts]
+    ids, sizes = tokens.WordTokenizer(path, 2)([x.encode() for x in texts])
+    expected = [[*plain.encode(x, add_special_tokens=False).ids, 2] for x in texts]
+    assert sizes.tolist() == list(map(len, expected)) and ids.tolist() == list(itertools.chain(*expected))
+
+
 def test_rules_count_repeats_and_reject_what_fails_one_rule(spark, docs, by_id):
     for row in rules.measures(docs).collect():
         words = by_id[row.doc_id].split()
