@@ -23,8 +23,11 @@ TABLE_BITS, WIDTH = 18, 8
 NGRAMS = (2, 3, 4)
 
 
-def features(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Table rows of all texts, kind by kind, and how many of them come before the end of each text.
+def features(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Table rows of all texts, kind by kind, and where those of each text start and stop.
+
+    Between one text's stop and the next one's start lie pairs and n-grams that
+    cross the border; they belong to no text.
 
     A word that repeats the one before counts as one feature of its own,
     whatever the word: runs of repeats are junk in any vocabulary.
@@ -32,16 +35,22 @@ def features(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, n
     starts, stops, words = word_spans(data, ends)
     shift = np.uint64(64 - TABLE_BITS)
     hashes = stretches(BYTE_VALUES[data], starts, stops)
-    yield hashes >> shift, words
+    yield hashes >> shift, words[:-1], words[1:]
     pairs = mixed(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) else hashes
     pairs[hashes[:-1] == hashes[1:]] = 1
-    yield pairs >> shift, np.minimum(words, len(pairs))
+    yield pairs >> shift, *_within(words, 2)
     packed = data.astype(np.uint64)
     for n in NGRAMS:
         runs = np.full(max(0, len(data) - n + 1), n, np.uint64)
         for k in range(n):
             runs |= packed[k:k + len(runs)] << np.uint64(8 * k + 8)
-        yield runs * np.uint64(0x9E3779B97F4A7C15) >> shift, np.minimum(ends, len(runs))
+        yield runs * np.uint64(0x9E3779B97F4A7C15) >> shift, *_within(ends, n)
+
+
+def _within(ends: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of ``n`` parts inside each text start and stop; equal where a text has fewer parts."""
+    stops = np.maximum(ends[1:] - (n - 1), ends[:-1])
+    return np.where(stops > ends[:-1], ends[:-1], 0), np.where(stops > ends[:-1], stops, 0)
 
 
 def fit(cells: pa.Array, labels: np.ndarray, rounds: int = 6, rate: float = 0.5, batch: int = 32, seed: int = 5
@@ -55,7 +64,7 @@ def fit(cells: pa.Array, labels: np.ndarray, rounds: int = 6, rate: float = 0.5,
     documents = []
     for k in range(len(cells)):
         data, ends = text_bytes(cells.slice(k, 1))
-        rows, counts = np.unique(np.concatenate([rows for rows, _ in features(data, ends)]).astype(np.int64), return_counts=True)
+        rows, counts = np.unique(np.concatenate([rows for rows, _, _ in features(data, ends)]).astype(np.int64), return_counts=True)
         documents.append((rows, (counts / max(1, counts.sum())).astype(np.float32)))
     vectors = rng.normal(0, 0.1, (1 << TABLE_BITS, WIDTH)).astype(np.float32)
     layer, bias = rng.normal(0, 0.1, (WIDTH, 2)).astype(np.float32), np.zeros(2, np.float32)
@@ -120,10 +129,10 @@ def score(docs: DataFrame, labelled: DataFrame, fit_rows: int = 4000, fit_chars:
         for part in slices(rows, "text"):
             data, ends = text_bytes(part.column("text"))
             total, count = np.zeros(part.num_rows), np.zeros(part.num_rows)
-            for found, upto in features(data, ends):
-                sums = np.concatenate(([0], np.cumsum(weights.value[found], dtype=np.float64)))[upto]
-                total += np.diff(sums)
-                count += np.diff(upto)
+            for found, starts, stops in features(data, ends):
+                sums = np.concatenate(([0], np.cumsum(weights.value[found], dtype=np.float64)))
+                total += sums[stops] - sums[starts]
+                count += stops - starts
             odds = np.where(count > 0, total / np.maximum(count, 1), plain)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(1 / (1 + np.exp(-odds)))], ["doc_id", "score"])
 

@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from civicspark.llm import classifier, decontaminate, huffman, lines, mixing, pages, passages, rules, simhash, tokens, windows
+from civicspark.llm.hashing import text_bytes
 
 SCHEMA = "doc_id long, text string, source string, version int, digest string, of long"
 WORDS = [f"w{i}" for i in range(40)]
@@ -165,6 +167,16 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored]) > 0.95
 
 
+def test_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["a", "", "to be", "x y z", "b", "é", "one more text", "c"]
+
+    def found(cells):
+        data, ends = text_bytes(pa.array(cells))
+        kinds = list(classifier.features(data, ends))
+        return [[rows[starts[k]:stops[k]].tolist() for rows, starts, stops in kinds] for k in range(len(cells))]
+    assert found(texts) == [found([x])[0] for x in texts]
+
+
 def test_leaks_are_found_with_a_fifth_of_the_words_changed(spark):
     rng = random.Random(5)
     items = [(k, " ".join(f"b{rng.randrange(10 ** 6)}" for _ in range(rng.randrange(16, 60)))) for k in range(40)]
