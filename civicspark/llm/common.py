@@ -47,6 +47,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_order(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``df`` written in the order of ``keys``, with ``place``: a number that grows from row to row.
+
+    Rows are sorted by range over all tasks, so no group of them has to fit in
+    one.  Within a task's rows the numbers have no gaps.
+    """
+    return stored(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                  .withColumn("place", F.monotonically_increasing_id()), name)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut so that ``column`` holds about ``most_bytes`` in each.
 
