@@ -1,8 +1,9 @@
 """Labelled, ordered bins for demographic midpoints.
 
 A value v falls in bin (lo, hi]; the label reads ``lo–(hi-1)`` with an en dash,
-so 20 itself sits in ``0–19``.  Above the last edge the label is the edge and
-a suffix (``70+``).  Values at or below the first edge, and NULL, get no bin.
+so 20 itself sits in ``0–19``.  With ``closed="left"`` bins are [lo, hi) and 20
+sits in ``20–29``.  Beyond the last edge the label is the edge and a suffix
+(``70+``).  Values before the first bin, and NULL, get none.
 Bin ordinals count from 1 in edge order.
 """
 
@@ -28,11 +29,16 @@ class BinSpec:
     ordinal_col: str     # output ordinal column
     edges: tuple[float, ...]
     suffix: str = "+"
+    closed: str = "right"  # the side whose edge belongs to the bin
+
+    def __post_init__(self) -> None:
+        if self.closed not in ("left", "right"):
+            raise ValueError(f"closed is 'left' or 'right', not {self.closed!r}")
 
     def sorted_edges(self) -> list[float]:
         for e in self.edges:
             if not isinstance(e, (int, float)):
-                raise ValueError("All bin edges must be numeric.")
+                raise ValueError(f"a bin edge has to be a number, not {e!r}")
         return sorted(self.edges)
 
     def labels(self) -> list[str]:
@@ -50,13 +56,11 @@ DEFAULT_BINS = (
 
 
 def bin_ordinal(value: Column, spec: BinSpec) -> Column:
-    edges = spec.sorted_edges()
-    expr = None
-    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]), start=1):
-        cond = (value > lo) & (value <= hi)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    last = (value > edges[-1])
-    expr = F.when(last, F.lit(len(edges))) if expr is None else expr.when(last, F.lit(len(edges)))
+    """The number of edges that lie before the value, if any."""
+    before = [value >= edge if spec.closed == "left" else value > edge for edge in spec.sorted_edges()]
+    expr = F.when(before[-1], len(before))
+    for k in range(len(before) - 1, 0, -1):
+        expr = expr.when(before[k - 1], k)
     return expr.cast("int")
 
 

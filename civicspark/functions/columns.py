@@ -10,11 +10,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def ward_from_text(col: Column | str) -> Column:
+def ward_from_text(col: Column | str, pattern: str | None = None) -> Column:
     """Numeric ward from padded ward text: its first character when a digit.
 
     '3 ' and '3  ' both give 3.0; 'CAM', 'UNK', '' , ' 3' and NULL give NULL.
+    Where wards have more digits, ``pattern`` names them by its first group:
+    ``^ *([0-9]+) *$`` reads '10 ' as 10.0.  Text that it doesn't match gives NULL.
     """
+    if pattern is not None:
+        return F.regexp_extract(_c(col), pattern, 1).try_cast("double")
     first = F.substring(_c(col), 1, 1)
     return F.when(first.rlike("^[0-9]$"), first.cast("double"))
 

@@ -9,6 +9,8 @@ dates (month 00, 30 February, hour 13 PM) give NULL instead of an error.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,30 +34,45 @@ def _seconds(text: Column, pattern: str, idx: int) -> Column:
     return F.coalesce(_part(text, pattern, idx), F.lit(0)).cast("decimal(16,6)")
 
 
-def parse_local_datetime(col: Column | str) -> Column:
-    """TIMESTAMP_NTZ for the first layout that matches, else NULL."""
+def _made(text: Column, pattern: str, date: tuple[int, int, int], hour: Column | int, minute: int | None = None,
+          second: int | None = None) -> Column:
+    """The timestamp whose parts are the given groups of the pattern."""
+    year, month, day = (_part(text, pattern, k) for k in date)
+    return F.try_make_timestamp_ntz(
+        year, month, day, _part(text, pattern, hour) if isinstance(hour, int) else hour,
+        F.lit(0) if minute is None else _part(text, pattern, minute),
+        F.lit(0).cast("decimal(16,6)") if second is None else _seconds(text, pattern, second))
+
+
+def _us_12h(text: Column) -> Column:
+    hour = _part(text, US_12H, 4)
+    afternoon = F.regexp_extract(text, US_12H, 7) == F.lit("PM")
+    return _made(text, US_12H, (3, 1, 2), F.when(hour.between(1, 12), hour % 12 + F.when(afternoon, 12).otherwise(0)), 5, 6)
+
+
+#: Pattern and reading of each layout, in the order in which they are tried.
+LAYOUTS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+    "iso_datetime": (ISO_DATETIME, lambda text: _made(text, ISO_DATETIME, (1, 2, 3), 4, 5, 6)),
+    "iso_date": (ISO_DATE, lambda text: _made(text, ISO_DATE, (1, 2, 3), F.lit(0))),
+    "us_24h": (US_24H, lambda text: _made(text, US_24H, (3, 1, 2), 4, 5)),
+    "us_12h": (US_12H, _us_12h),
+}
+
+
+def parse_local_datetime(col: Column | str, layouts: Sequence[str] = tuple(LAYOUTS), strict: bool = False) -> Column:
+    """TIMESTAMP_NTZ for the first of the ``layouts`` that matches, else NULL.
+
+    With ``strict``, text that gives no timestamp raises an error; NULL stays NULL.
+    """
     text = F.col(col) if isinstance(col, str) else col
-    iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_DATETIME, 1), _part(text, ISO_DATETIME, 2), _part(text, ISO_DATETIME, 3),
-        _part(text, ISO_DATETIME, 4), _part(text, ISO_DATETIME, 5), _seconds(text, ISO_DATETIME, 6))
-    iso_date = F.try_make_timestamp_ntz(
-        _part(text, ISO_DATE, 1), _part(text, ISO_DATE, 2), _part(text, ISO_DATE, 3),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
-    us24 = F.try_make_timestamp_ntz(
-        _part(text, US_24H, 3), _part(text, US_24H, 1), _part(text, US_24H, 2),
-        _part(text, US_24H, 4), _part(text, US_24H, 5), F.lit(0).cast("decimal(16,6)"))
-    hour12 = _part(text, US_12H, 4)
-    pm = F.regexp_extract(text, US_12H, 7) == F.lit("PM")
-    hour24 = F.when((hour12 >= 1) & (hour12 <= 12),
-                    F.when(pm, F.when(hour12 == 12, 12).otherwise(hour12 + 12))
-                    .otherwise(F.when(hour12 == 12, 0).otherwise(hour12)))
-    us12 = F.try_make_timestamp_ntz(
-        _part(text, US_12H, 3), _part(text, US_12H, 1), _part(text, US_12H, 2),
-        hour24, _part(text, US_12H, 5), _seconds(text, US_12H, 6))
-    return (F.when(text.rlike(ISO_DATETIME), iso)
-            .when(text.rlike(ISO_DATE), iso_date)
-            .when(text.rlike(US_24H), us24)
-            .when(text.rlike(US_12H), us12))
+    readings = [(text.rlike(LAYOUTS[name][0]), LAYOUTS[name][1](text)) for name in layouts]
+    parsed = F.when(*readings[0])
+    for reading in readings[1:]:
+        parsed = parsed.when(*reading)
+    if not strict:
+        return parsed
+    unread = F.raise_error(F.concat(F.lit("no date and time: "), text)).cast("timestamp_ntz")
+    return F.when(text.isNotNull(), F.coalesce(parsed, unread))
 
 
 def year_of(ts: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Column pruning by type and name, and most-frequent-value gap filling."""
+"""Column pruning by type and name, and gap filling with most frequent values."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicspark.operators.modes import column_modes, slot_types
+
 
 def prune_columns(fields: Sequence[T.StructField], drop: Iterable[str] = ("acs_year",),
                   always_keep: Iterable[str] = ("response_id",)) -> list[tuple[str, bool]]:
@@ -35,51 +37,10 @@ def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
 
 
-def _slots(df: DataFrame, columns: Sequence[str]) -> tuple[list[T.DataType], dict[str, int]]:
-    types: list[T.DataType] = []
-    slot_of: dict[str, int] = {}
-    for c in columns:
-        dt = df.schema[c].dataType
-        if dt not in types:
-            types.append(dt)
-        slot_of[c] = types.index(dt)
-    return types, slot_of
-
-
-def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Most frequent non-null value of each column; ties go to the smallest.
-
-    Every column is unpivoted into (column_name, typed slot) rows and counted
-    per value with an ordinary grouped aggregate, so a column with millions of
-    distinct values is spread over all shuffle partitions instead of being
-    held in one task's map.  The winner per column is another partial
-    aggregate: the smallest (-count, value).  Columns without any value get
-    no row.  Output: column_name plus one slot column per distinct type
-    (``slot_0`` ...); only the column's own slot is set.
-    """
-    types, slot_of = _slots(df, columns)
-    n = len(types)
-    entries = []
-    for c in columns:
-        vals = [F.col(c) if i == slot_of[c] else F.lit(None).cast(types[i]) for i in range(n)]
-        entries.append(F.struct(F.lit(c).alias("column_name"),
-                                *[v.alias(f"slot_{i}") for i, v in enumerate(vals)]))
-    slot_names = [f"slot_{i}" for i in range(n)]
-    present = F.col(slot_names[0]).isNotNull()
-    for s in slot_names[1:]:
-        present = present | F.col(s).isNotNull()
-    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(present)
-    counted = long.groupBy("column_name", *slot_names).count()
-    best = F.min(F.struct((-F.col("count")).alias("neg"), *[F.col(s) for s in slot_names])).alias("b")
-    return (counted.groupBy("column_name").agg(best)
-            .select("column_name", *[F.col(f"b.{s}").alias(s) for s in slot_names]))
-
-
 def mode_fill_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row holding each column's fill value (NULL for all-NULL columns)."""
-    types, slot_of = _slots(df, columns)
-    modes = column_modes(df, columns)
-    aggs = [F.max(F.when(F.col("column_name") == c, F.col(f"slot_{slot_of[c]}"))).alias(f"_fill_{c}")
+    types, modes = slot_types(df, columns), column_modes(df, columns)
+    aggs = [F.max(F.when(F.col("column_name") == c, F.col(f"slot_{types.index(df.schema[c].dataType)}"))).alias(f"_fill_{c}")
             for c in columns]
     return modes.agg(*aggs)
 
@@ -98,11 +59,15 @@ def apply_fill_row(df: DataFrame, fill_row: DataFrame, columns: Sequence[str]) -
 
 
 def fill_with_modes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Fill every NULL with its column's most frequent value over ``df``."""
-    if columns is None:
-        columns = df.columns
-    columns = list(columns)
-    return apply_fill_row(df, mode_fill_row(df, columns), columns)
+    """Fill every NULL with its column's most frequent value over ``df``.
+
+    ``df`` is passed over several times, so it should be cheap to read.  Only
+    columns with gaps are counted.
+    """
+    columns = list(df.columns if columns is None else columns)
+    gaps = df.agg(*[F.bool_or(F.col(c).isNull()).alias(c) for c in columns]).first() if columns else {}
+    columns = [c for c in columns if gaps[c]]
+    return apply_fill_row(df, mode_fill_row(df, columns), columns) if columns else df
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

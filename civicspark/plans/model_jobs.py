@@ -24,9 +24,10 @@ from civicspark.operators.joins import measured
 from civicspark.operators.metrics import accuracy_and_weighted_f1
 from civicspark.operators.sampling import holdout_split as split_rows
 from civicspark.operators.tuning import best_params, cross_validate, draw_candidates
-from civicspark.plans.prepare import ENRICHED_FIELDS, current_survey, prepared_survey
+from civicspark.plans.prepare import CONTEXT_FIELDS, current_survey, prepared_survey
 from civicspark.plans.survey_jobs import SEGMENT_COLUMNS, binned_survey, numeric_prepared, score_stats_for_feature
 from civicspark.session import output_path
+from civicspark.sources.readers import table_path
 from civicspark.sources.store import read_latest, write_version
 
 SEED = 42
@@ -35,8 +36,9 @@ NUM_CLASS = 5
 # ---------------------------------------------------------------- preparation
 
 def prune_model_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Which enriched-survey columns are kept for modelling, and in what order."""
-    kept = prune_columns(ENRICHED_FIELDS)
+    """Which enriched-survey columns are kept for modelling, and in what order: those of the stored table and the context."""
+    survey = spark.read.parquet(table_path(root, "survey_responses")).schema
+    kept = prune_columns([*survey.fields, *CONTEXT_FIELDS])
     rows = [(i, name, is_num) for i, (name, is_num) in enumerate(kept, start=1)]
     return spark.createDataFrame(rows, "position int, column_name string, is_numeric boolean")
 

@@ -1,6 +1,6 @@
 """Prepare the survey for exploration and modelling.
 
-Plan (one lazy DataFrame):
+Steps:
   1. current version of every response (latest received_at), scored only;
   2. yearly context: crash and crime counts (full outer by year) and the
      bike/pedestrian means, joined to the responses by wave year;
@@ -9,6 +9,10 @@ Plan (one lazy DataFrame):
   4. prune columns by type and name, set unknown wards to 8, and fill every
      other gap with its column's most frequent value (ties: smallest).
 
+The result is stored with the state of the source tables that it was made
+from.  Exploration and modelling read that copy; it is made anew only when a
+source has changed.
+
 The context tables are aggregates with one row per year or ward-year; each is
 measured and broadcast only when small, so the survey rows never shuffle for
 the joins.  The only wide shuffles are the current-version aggregate and the
@@ -17,6 +21,8 @@ per-value counts of the gap fill.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,9 +32,9 @@ from civicspark.operators.cleaning import fill_constant, fill_with_modes, prune_
 from civicspark.operators.joins import measured
 from civicspark.plans.context_jobs import crashes, crimes, traffic
 from civicspark.session import output_path
-from civicspark.sources.readers import current_responses, read_source
+from civicspark.sources.readers import current_responses, read_source, source_state
 from civicspark.sources.schemas import SURVEY_RESPONSES
-from civicspark.sources.store import read_latest, write_version
+from civicspark.sources.store import MissingVersion, latest_commit, read_latest, write_version
 
 YEARLY_CONTEXT = ("crash_count", "crime_count", "bike_count", "ped_count", "ped_bike_ratio")
 WARD_CONTEXT = ("ward_crash_count", "ward_crime_count")
@@ -63,10 +69,14 @@ def attach_ward_year(responses: DataFrame, ward_year: DataFrame) -> DataFrame:
     return responses.join(measured(ward_year), ["year", "ward"], "left")
 
 
-CONTEXT_TYPES = {c: (T.LongType() if c.endswith("_count") else T.DoubleType()) for c in CONTEXT_ORDER}
-ENRICHED_FIELDS = list(SURVEY_RESPONSES.fields) + [T.StructField(c, t) for c, t in CONTEXT_TYPES.items()]
+CONTEXT_FIELDS = [T.StructField(c, T.LongType() if c.endswith(("crash_count", "crime_count")) else T.DoubleType())
+                  for c in CONTEXT_ORDER]
+ENRICHED_FIELDS = [*SURVEY_RESPONSES.fields, *CONTEXT_FIELDS]
 # Prepared columns, in order: the prune rule applied to the enriched schema.
 PREPARED_COLUMNS = [name for name, _ in prune_columns(ENRICHED_FIELDS)]
+PREPARED_SCHEMA = T.StructType([f for f in ENRICHED_FIELDS if f.name in PREPARED_COLUMNS])
+#: The tables that the prepared survey is made from.
+SOURCES = ("survey_responses", "crime_reports", "crash_reports", "traffic_counts")
 
 
 def enriched_survey(spark: SparkSession, root: str, scored_only: bool = True,
@@ -94,35 +104,55 @@ def enriched_survey(spark: SparkSession, root: str, scored_only: bool = True,
     return current.select(*wanted)
 
 
-def prepared_survey(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """The prepared survey as a lazy plan (no write).
+def build_survey(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared survey from the source tables.
 
-    ``columns`` restricts the output to those prepared columns (response_id is
-    always kept).  A column's gap fill depends only on that column over the
-    current scored responses, so the restricted table holds the same values
-    as the full one while reading far less (e.g. no free-text comments).
+    The enriched responses are written once; counting the values that fill
+    their gaps then reads one column at a time.
     """
-    wanted = PREPARED_COLUMNS if columns is None else [c for c in PREPARED_COLUMNS
-                                                       if c in set(columns) or c == "response_id"]
-    enriched = enriched_survey(spark, root, columns=wanted).select(*wanted)
-    pruned = fill_constant(enriched, {"ward": UNKNOWN_WARD}) if "ward" in wanted else enriched
-    to_fill = [c for c in pruned.columns if c not in ("response_id", "ward")]
-    return fill_with_modes(pruned, to_fill)
+    enriched = enriched_survey(spark, root).select(*PREPARED_COLUMNS)
+    pruned = measured(fill_constant(enriched, {"ward": UNKNOWN_WARD}))
+    return fill_with_modes(pruned, [c for c in PREPARED_COLUMNS if c not in ("response_id", "ward")])
 
 
 def prepare_survey(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Build the prepared survey, publish it partitioned by year, read it back.
 
     Publishing goes through the versioned store: a stopped run leaves the
-    previous complete table in place and a rerun replaces it.
+    previous complete table in place and a rerun replaces it.  The version
+    before stays, for those who still read it.
     """
-    prepared = prepared_survey(spark, root)
-    order = prepared.columns
     path = out_path or output_path(spark, root, "prepared_survey")
-    write_version(prepared, path, partition_by=["year"])
-    return read_latest(spark, path).select(*order)
+    state = source_state(spark, root, SOURCES)  # taken first: a change during the build leads to another one
+    write_version(build_survey(spark, root), path, partition_by=["year"], note=state, keep=2)
+    return load_prepared(spark, path)
+
+
+def load_prepared(spark: SparkSession, path: str) -> DataFrame:
+    """The latest prepared survey published at ``path``; raises ``MissingVersion`` if there is none."""
+    stored = read_latest(spark, path, PREPARED_SCHEMA)
+    if stored is None:
+        raise MissingVersion(f"no prepared survey was published at {path}")
+    return stored.select(*PREPARED_COLUMNS)
+
 
+def refresh_survey(spark: SparkSession, root: str, out_path: str | None = None) -> tuple[DataFrame, bool]:
+    """The stored prepared survey, and whether it was made anew.
 
-def load_prepared(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest published prepared survey at ``path``, if any."""
-    return read_latest(spark, path)
+    That happens only if a source table has changed since, or if no stored copy
+    is left.  A copy that has gone missing is reported as a warning.
+    """
+    path = out_path or output_path(spark, root, "prepared_survey")
+    commit = latest_commit(spark, path)
+    if commit and commit["note"] == source_state(spark, root, SOURCES):
+        try:
+            return load_prepared(spark, path), False
+        except MissingVersion as exc:
+            warnings.warn(f"{exc}; it is made anew", stacklevel=2)
+    return prepare_survey(spark, root, path), True
+
+
+def prepared_survey(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The stored prepared survey, refreshed if need be; of its columns only ``columns`` and response_id, if given."""
+    wanted = PREPARED_COLUMNS if columns is None else [c for c in PREPARED_COLUMNS if c in columns or c == "response_id"]
+    return refresh_survey(spark, root)[0].select(*wanted)

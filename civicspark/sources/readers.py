@@ -23,6 +23,17 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def source_state(spark: SparkSession, root: str, names: Iterable[str]) -> str:
+    """A short text that changes whenever a file of the named tables is added, replaced or removed.
+
+    Only the files' names, sizes and times are looked at, and Spark adds them up.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(root, name) for name in names]).select("path", "length", "modificationTime"))
+    row = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return ":".join(map(str, row))
+
+
 def distinct_rows(df: DataFrame, name: str, columns: Iterable[str] = ()) -> DataFrame:
     """Rows of ``name`` with exact repeats counted once, keeping ``columns``.
 

@@ -4,7 +4,9 @@ Each write goes to a fresh version folder; only after Spark has committed it
 is a small commit record written next to it.  Readers resolve the newest
 commit, so a job stopped part-way leaves the previous complete table visible
 and a rerun simply publishes a newer version ("replace, never append").
-Nothing is ever deleted: old versions stay until an operator removes them.
+A writer can have its own earlier versions removed, the latest ones aside, so
+that readers of the one before can finish.  Versions of other runs stay until
+somebody removes them.
 
 Streaming sinks record the micro-batch id in the commit, which makes a replay
 of an already-published batch after a restart a no-op.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +30,25 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+#: Versions that this process has published, oldest first, by table.
+_published: dict[str, list[str]] = {}
+
+
+class MissingVersion(FileNotFoundError):
+    """A table was never published, or its latest version is gone."""
+
+
 def _commit_dir(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 
 
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  batch_id: int | None = None, note: str = "") -> str:
-    """Write ``df`` as a new version of the table at ``path`` and publish it."""
+                  batch_id: int | None = None, note: str = "", keep: int | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and publish it.
+
+    With ``keep``, all but that many of the versions that this process has
+    published there are removed.
+    """
     spark = df.sparkSession
     seq = time.time_ns()
     version = f"v-{seq}-{uuid.uuid4().hex[:8]}"
@@ -43,27 +58,41 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(f"{path.rstrip('/')}/{version}")
     commit = spark.createDataFrame([(seq, version, batch_id, note)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("errorifexists").json(f"{_commit_dir(path)}/{version}")
+    own = _published.setdefault(path.rstrip("/"), [])
+    own.append(version)
+    while keep and len(own) > keep:
+        _remove(spark, f"{path.rstrip('/')}/{own.pop(0)}")
     return version
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def latest_commit(spark: SparkSession, path: str) -> dict | None:
     """The newest published commit record, or None when nothing is published."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{_commit_dir(path)}/*")
-        row = commits.orderBy(F.col("seq").desc()).limit(1).collect()
-    except Exception as exc:  # no commit folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no commit folder yet
+    row = commits.orderBy(F.col("seq").desc()).limit(1).collect()
     return row[0].asDict() if row else None
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The newest published version of the table, or None."""
+    """The newest published version of the table, or None if there never was any."""
     commit = latest_commit(spark, path)
     if commit is None:
         return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{path.rstrip('/')}/{commit['version']}")
+    try:
+        return reader.parquet(f"{path.rstrip('/')}/{commit['version']}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingVersion(f"version {commit['version']} of the table at {path} is gone") from exc

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from civicspark.functions.columns import ward_from_text
 from civicspark.operators.cleaning import fill_constant, fill_with_modes, prune_columns
 from civicspark.operators.joins import measured
-from civicspark.plans.prepare import CONTEXT_ORDER, UNKNOWN_WARD, ward_year_context, yearly_context
+from civicspark.plans.prepare import CONTEXT_ORDER, PREPARED_COLUMNS, UNKNOWN_WARD, ward_year_context, yearly_context
 from civicspark.session import output_path
 from civicspark.sources.schemas import COPY_KEYS, SCHEMAS, SURVEY_RESPONSES
 from civicspark.sources.store import latest_commit, read_latest, write_version
@@ -259,6 +259,4 @@ def stream_prepared_survey(spark: SparkSession, root: str, max_files: int | None
     out = read_latest(spark, prepared_store)
     if out is None:
         return _empty(spark, T.StructType([]))
-    order = [n for n, _ in prune_columns(list(SURVEY_RESPONSES.fields) + [
-        T.StructField(c, T.LongType() if c.endswith("_count") else T.DoubleType()) for c in CONTEXT_ORDER])]
-    return out.select(*order)
+    return out.select(*PREPARED_COLUMNS)

@@ -1,6 +1,8 @@
 """Hand-worked cases for the rules that are easy to get subtly wrong."""
 
 import math
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from civicspark.operators.cleaning import column_modes, fill_with_modes, prune_c
 from civicspark.operators.features import apply_minmax, fit_minmax
 from civicspark.operators.importance import combined_importance, top_k_per_metric
 from civicspark.operators.metrics import accuracy_and_weighted_f1
+from civicspark.operators.modes import text_modes
 from civicspark.operators.sampling import holdout_split, holdout_quotas
 from civicspark.operators.segments import filter_options, select_segment, with_bins
 
@@ -31,11 +34,33 @@ def test_crash_time_layouts(spark):
         assert r["got"] == r["want"]
 
 
+def test_strict_times_and_chosen_layouts(spark):
+    df = spark.createDataFrame([("7/4/2019 9:30",), (None,)], "t string")
+    assert [r[0] is None for r in df.select(parse_local_datetime("t", strict=True)).collect()] == [False, True]
+    assert df.select(parse_local_datetime("t", layouts=["iso_date", "us_12h"])).first()[0] is None
+    for text in ("UNKNOWN", "2019-02-30"):
+        with pytest.raises(Exception, match="no date and time"):
+            spark.createDataFrame([(text,)], "t string").select(parse_local_datetime("t", strict=True)).collect()
+
+
 def test_ward_text(spark):
     df = spark.createDataFrame([("3 ",), ("3  ",), ("CAM",), ("UNK",), ("",), (None,), (" 3",)], "w string")
     assert [r[0] for r in df.select(ward_from_text("w")).collect()] == [3.0, 3.0, None, None, None, None, None]
 
 
+def test_wards_of_two_digits_by_pattern(spark):
+    df = spark.createDataFrame([("10 ",), ("3",), ("CAM",), ("",), (None,)], "w string")
+    assert [r[0] for r in df.select(ward_from_text("w", "^ *([0-9]+) *$")).collect()] == [10.0, 3.0, None, None, None]
+
+
+def test_bins_closed_on_the_left(spark):
+    age = replace(DEFAULT_BINS[0], closed="left")
+    df = spark.createDataFrame([(-1.0,), (0.0,), (19.0,), (20.0,), (70.0,), (None,)], "age_mid double")
+    assert [r[0] for r in df.withColumns(bin_columns(age)).select(age.label_col).collect()] == [None, "0–19", "0–19", "20–29", "70+", None]
+    with pytest.raises(ValueError):
+        replace(age, closed="both")
+
+
 def test_bins_are_left_open(spark):
     df = spark.createDataFrame([(0.0,), (20.0,), (21.0,), (70.0,), (71.0,), (None,)], "age_mid double")
     age = DEFAULT_BINS[0]
@@ -64,6 +89,17 @@ def test_modes_break_ties_to_smallest(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fill_with_modes(df).collect()))
 
 
+def test_text_modes_with_and_without_a_clear_winner(spark):
+    long = "x" * 500
+    rows = [(k, "often" if k % 3 else f"v{k}", f"comment {k % 1500} {long}", f"only {k}", None, long if k % 2 else "short") for k in range(3000)]
+    df = spark.createDataFrame(rows, "id int, clear string, twice string, once string, none string, tied string")
+    columns = df.columns[1:]
+    expected = {c: min(Counter(v for r in rows if (v := r[k]) is not None).items(), key=lambda x: (-x[1], x[0]))[0]
+                for k, c in enumerate(columns, start=1) if c != "none"}
+    assert text_modes(df, columns) == expected
+    assert text_modes(df.limit(0), columns) == {}
+
+
 def test_all_null_column_stays_null(spark):
     df = spark.createDataFrame([(1.0, None), (None, None)], "x double, y double")
     assert [tuple(r) for r in fill_with_modes(df).collect()] == [(1.0, None), (1.0, None)]
