@@ -21,6 +21,8 @@ from civicspark.session import ship_package
 
 TABLE_BITS, WIDTH = 18, 8
 NGRAMS = (2, 3, 4)
+#: Labelled documents that a model learns from at most.
+FIT_ROWS = 4000
 
 
 def features(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -69,11 +71,12 @@ def fit(cells: pa.Array, labels: np.ndarray, rounds: int = 6, rate: float = 0.5,
     vectors = rng.normal(0, 0.1, (1 << TABLE_BITS, WIDTH)).astype(np.float32)
     layer, bias = rng.normal(0, 0.1, (WIDTH, 2)).astype(np.float32), np.zeros(2, np.float32)
     targets = np.eye(2, dtype=np.float32)[labels]
-    speed, steps = np.full(len(vectors), 1e-8, np.float32), rounds * -(-len(documents) // batch)
+    batches = -(-len(documents) // batch)
+    speed, steps = np.full(len(vectors), 1e-8, np.float32), rounds * batches
     for step in range(steps):
-        if step % -(-len(documents) // batch) == 0:
+        if step % batches == 0:
             order = rng.permutation(len(documents))
-        chosen = order[step * batch % len(order) // batch * batch:][:batch] if len(order) > batch else order
+        chosen = order[step % batches * batch:][:batch]
         means = np.stack([documents[i][1] @ vectors[documents[i][0]] for i in chosen])
         scores = means @ layer + bias
         chances = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -101,7 +104,7 @@ def _calibrated(scores: np.ndarray, labels: np.ndarray, penalty: float = 0.01) -
     return at[0] / spread, at[1] - at[0] * scores.mean() / spread
 
 
-def score(docs: DataFrame, labelled: DataFrame, fit_rows: int = 4000, fit_chars: int = 50_000) -> DataFrame:
+def score(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROWS, fit_chars: int = 50_000) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every row of ``docs``.
 
     ``labelled`` holds the rows to learn from: ``text`` and ``label`` (0 or 1).
@@ -144,10 +147,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def quality_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality label, without the held-out third."""
-    known = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("of"), F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("of")).select("text", "label")
+def quality_labels(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
+    """Texts with their quality label: ``rows`` labels at most, in the order of a hash of the id, none of the held-out third.
+
+    The choice falls on the labels alone.  Few as they are, they go to the documents, which are neither moved nor sorted.
+    """
+    known = (labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
+             .select(F.col("doc_id").alias("of"), F.col("quality").alias("label"))
+             .orderBy(F.xxhash64("of"), "of", "label").limit(rows))
+    return docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("of")).select("text", "label")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
