@@ -68,7 +68,7 @@ class WordTokenizer:
 
     def __call__(self, batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, the end id after each, and how many each text has."""
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.ends) > KNOWN_WORDS or len(self.ids) > 4 * KNOWN_WORDS:  # long words count too, though not known any more
             self._forget()
         words = [x for text in batch for x in (*self._words(text), b"\n")]
         if new := list(set(words).difference(self.known)):
@@ -175,16 +175,16 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
             ids = huffman.unpack(data, np.cumsum(run_bytes) - run_bytes, sizes,
                                  _joined(part.column("marks"))[0].view("<i8"), decoder.value)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("file"), part.column("before"), part.column("n_tokens"),
-                 _cells(ids.astype("<u4").view(np.uint8), sizes * 4)], ["doc_id", "file", "before", "n_tokens", "ids"])
+                [part.column("doc_id"), part.column("start"), part.column("n_tokens"),
+                 _cells(ids.astype("<u4").view(np.uint8), sizes * 4)], ["doc_id", "start", "n_tokens", "ids"])
 
     stored = spark.read.schema(_IDS).parquet(f"{path}/ids")
     # One row per file that the writer made.
     files = stored.groupBy("file").agg(F.sum("n_tokens").alias("held"))
     bases = files.select(F.col("file").alias("of"), (F.sum("held").over(Window.orderBy("file")) - F.col("held")).alias("base"))
-    return (stored.mapInArrow(decode, "doc_id long, file int, before long, n_tokens long, ids binary")
-            .join(bases, F.col("file") == F.col("of"))
-            .select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids"))
+    placed = stored.join(F.broadcast(bases), F.col("file") == F.col("of")).select(
+        "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "data", "marks")
+    return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_table(spark: SparkSession, root: str) -> DataFrame:
