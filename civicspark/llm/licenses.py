@@ -38,8 +38,8 @@ class Notice:
 
     @cached_property
     def edits(self) -> int:
-        """One for every ten characters."""
-        return len(self.words) // 10
+        """One for every ten characters, and three at most: then every piece is long enough to be rare."""
+        return min(3, len(self.words) // 10)
 
     @cached_property
     def pieces(self) -> list[tuple[int, str]]:
