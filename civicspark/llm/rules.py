@@ -4,7 +4,9 @@ Each rule votes for or against a document, or abstains.  Which votes can be
 trusted is learned from how they agree: expectation-maximisation over the
 counts of vote patterns estimates how often each rule gives each vote to good
 and to bad documents.  A document stays if its posterior quality is at least a
-half, so one doubtful rule doesn't reject what the others support.
+half.  So one vote against is enough from a rule that otherwise agrees with the
+others, but not from one that stands alone.  Every kind of junk is therefore
+looked at by two rules or more.
 """
 
 from __future__ import annotations
@@ -20,9 +22,6 @@ from civicspark.llm.common import SPACE, read_table, stored, texts, word_array
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: A rule is believed to vote against a good document this rarely, with the weight
-#: of so many corpora.  Without it the classes drift to whatever splits the votes best.
-ERROR, TRUST = 0.001, 10
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,7 +69,7 @@ def measures(docs: DataFrame) -> DataFrame:
         _count(text, SYMBOLS).alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"),
-        _count(text, string.ascii_uppercase).alias("n_capitals"),
+        _count(text, string.ascii_uppercase).alias("n_capitals"), _count(text, string.punctuation).alias("n_marks"),
         _let(lines, F.size).cast("long").alias("n_lines"))
 
 
@@ -83,11 +82,13 @@ def votes() -> dict[str, Column]:
     def part(a: str, b: str) -> Column:
         return F.col(a) / F.greatest(F.col(b), F.lit(1))
 
-    length, symbols, capitals = part("word_chars", "n_words"), part("n_symbols", "n_words"), part("n_capitals", "word_chars")
+    length, symbols, marks = (part(x, "n_words") for x in ("word_chars", "n_symbols", "n_marks"))
+    capitals = part("n_capitals", "word_chars")
     lines, repeats = part("n_dup_lines", "n_lines"), part("n_repeat_words", "n_words")
     return {
         "word_length": _vote(length.between(3, 10), (length < 2) | (length > 15)),
         "symbols": _vote(symbols < 0.05, symbols > 0.1),
+        "marks": _vote(marks < 0.3, marks > 0.5),
         "capitals": _vote(capitals < 0.2, capitals > 0.5),
         "lines": _vote((F.col("n_lines") > 1) & (lines < 0.1), lines > 0.3),
         "repeats": _vote(repeats < 0.05, repeats > 0.15),
@@ -98,16 +99,15 @@ def learn(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[
     """The share of good documents, and per class (bad, good), rule and vote (-1, 1) its probability.
 
     ``patterns`` has a row of votes per pattern, ``counts`` its documents.  The
-    start takes a document as bad if any rule votes against it.  A rule that
-    abstains says nothing about the document.
+    start takes a document as bad if two rules vote against it, and as undecided
+    if one does.  A rule that abstains says nothing about the document.
     """
     chosen = (patterns[:, :, None] == np.array([-1, 1])).astype(float)
-    good = np.where((patterns == -1).any(axis=1), 0.001, 0.999)
+    good = np.array([0.999, 0.5, 0.001])[np.minimum((patterns == -1).sum(axis=1), 2)]
     for _ in range(rounds):
         weights = np.stack([(1 - good) * counts, good * counts])
         share = (weights[1].sum() + 1) / (counts.sum() + 2)
         rates = np.einsum("cp,prv->crv", weights, chosen) + 1
-        rates[1] += TRUST * counts.sum() * np.array([ERROR, 1 - ERROR])
         rates /= rates.sum(axis=2, keepdims=True)
         odds = np.log(share / (1 - share)) + np.einsum("prv,rv->p", chosen, np.log(rates[1] / rates[0]))
         good = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
