@@ -9,13 +9,13 @@ from datetime import date, datetime
 import duckdb
 import pandas as pd
 
-from civicspark.plans import context_jobs, model_jobs, prepare, quality_jobs, survey_jobs
+from civicspark.plans import comment_jobs, context_jobs, model_jobs, outlier_jobs, prepare, quality_jobs, survey_jobs
 from civicspark.plans.oracles import oracle_queries
 from civicspark.sources import ingest
 from civicspark.streaming import jobs as stream_jobs
 
 SOURCE_TABLES = ("survey_responses", "crime_reports", "crash_reports", "traffic_counts", "count_locations")
-_MODULES = (ingest, context_jobs, prepare, quality_jobs, survey_jobs, model_jobs, stream_jobs)
+_MODULES = (ingest, comment_jobs, context_jobs, outlier_jobs, prepare, quality_jobs, survey_jobs, model_jobs, stream_jobs)
 
 
 def data_root(scale: str) -> str:
