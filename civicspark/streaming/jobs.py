@@ -8,8 +8,9 @@ Pattern shared by every job:
   store, partitioned by key across executors;
 * grouped results use streaming aggregation in ``update`` mode, so each
   micro-batch carries only the keys it changed;
-* a ``foreachBatch`` sink merges those keys into a table in the versioned
-  store and records the batch id in the commit.  After a restart Spark
+* a ``foreachBatch`` sink adds those keys' new rows to a table in the versioned
+  store, which reads as the latest row of each key, and records the batch id in
+  the commit.  The batch is computed once, and untouched rows are not rewritten.  After a restart Spark
   replays the last uncommitted batch with identical content, and a batch id
   already committed is skipped, so rows are neither lost nor applied twice.
 
@@ -31,7 +32,7 @@ from civicspark.operators.joins import measured
 from civicspark.plans.prepare import CONTEXT_ORDER, PREPARED_COLUMNS, UNKNOWN_WARD, ward_year_context, yearly_context
 from civicspark.session import output_path
 from civicspark.sources.schemas import COPY_KEYS, SCHEMAS, SURVEY_RESPONSES
-from civicspark.sources.store import latest_commit, read_latest, write_version
+from civicspark.sources.store import latest_commit, read_changed, read_latest, write_changed, write_version
 
 
 def _job_root(spark: SparkSession, name: str, root: str) -> str:
@@ -53,8 +54,15 @@ def _already_applied(spark: SparkSession, path: str, batch_id: int) -> bool:
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # every sink reads its batch several times
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(sink).trigger(availableNow=True).start())
+             .foreachBatch(once).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -67,11 +75,10 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 CURRENT_SCHEMA = T.StructType(list(SURVEY_RESPONSES.fields) + [T.StructField("versions", T.LongType())])
 
 
-def merge_current(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Merge new distinct survey rows into the current-version table.
+def merge_current(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge new distinct survey rows with the current versions of their ids.
 
-    Returns (new table, previous rows of the touched ids, merged rows of the
-    touched ids).  The batch holds only rows never seen before (the stream
+    Returns (previous rows of the touched ids, merged rows of the touched ids).  The batch holds only rows never seen before (the stream
     deduplicates across batches), so versions simply add up.
     """
     others = [c for c in SURVEY_RESPONSES.fieldNames() if c != "response_id"]
@@ -84,30 +91,31 @@ def merge_current(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataF
     chosen = F.when(take_new, F.col("cur")).otherwise(F.col("prev"))
     merged = both.select("response_id", *[chosen[c].alias(c) for c in others],
                          (F.coalesce(F.col("v0"), F.lit(0)) + F.col("n")).alias("versions"))
-    table = stored.join(per_id.select("response_id"), "response_id", "left_anti").unionByName(merged)
-    return table, old, merged
+    return old, merged
 
 
 def _current_sink(spark: SparkSession, store: str, after=None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(spark, store, batch_id):
             return
-        stored = read_latest(spark, store) or _empty(spark, CURRENT_SCHEMA)
-        table, old, merged = merge_current(stored.select(*CURRENT_SCHEMA.fieldNames()), batch)
+        old, merged = merge_current(_current_table(spark, store), batch)
         if after is not None:
             after(old, merged, batch_id)
-        write_version(table, store, batch_id=batch_id)
+        write_changed(merged, store, ["response_id"], CURRENT_SCHEMA, batch_id)
     return sink
 
 
+def _current_table(spark: SparkSession, store: str) -> DataFrame:
+    return read_changed(spark, store, ["response_id"], CURRENT_SCHEMA)
+
+
 def stream_current_responses(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """One current row per response, maintained from the survey stream by upserts."""
     base = _job_root(spark, "current_responses", root)
     store = f"{base}/table"
     _run(read_stream(spark, root, "survey_responses", max_files), _current_sink(spark, store),
          f"{base}/checkpoint")
-    out = read_latest(spark, store) or _empty(spark, CURRENT_SCHEMA)
-    return out.select("response_id", "year", "received_at", "score", "ward", "versions")
+    return _current_table(spark, store).select("response_id", "year", "received_at", "score", "ward", "versions")
 
 
 # ------------------------------------------------------------ score by ward-year
@@ -138,7 +146,7 @@ def stream_score_by_ward_year(spark: SparkSession, root: str, max_files: int | N
         stored = read_latest(spark, agg_store) or spark.createDataFrame([], WARD_YEAR_SCHEMA)
         new = (stored.unionByName(delta).groupBy("year", "ward")
                .agg(F.sum("n").alias("n"), F.sum("total").alias("total")).where(F.col("n") > 0))
-        write_version(new, agg_store, batch_id=batch_id)
+        write_version(new, agg_store, batch_id=batch_id, keep=2)
 
     _run(read_stream(spark, root, "survey_responses", max_files), _current_sink(spark, f"{base}/table", after),
          f"{base}/checkpoint")
@@ -148,28 +156,25 @@ def stream_score_by_ward_year(spark: SparkSession, root: str, max_files: int | N
 
 # ------------------------------------------------------------ keyed aggregates
 
-def _upsert_keys_sink(spark: SparkSession, store: str, keys: list[str], schema: str):
-    """Replace the changed keys of a stored aggregate with their new values."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(spark, store, batch_id):
-            return
-        stored = read_latest(spark, store) or spark.createDataFrame([], schema)
-        cols = stored.columns
-        new = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*cols))
-        write_version(new, store, batch_id=batch_id)
-    return sink
+DAILY_KEYS = ["location_id", "count_date", "mode"]
+DAILY_SCHEMA = T.StructType([
+    T.StructField("location_id", T.LongType()), T.StructField("count_date", T.DateType()), T.StructField("mode", T.StringType()),
+    T.StructField("intervals", T.LongType()), T.StructField("total_count", T.DoubleType())])
 
 
 def stream_traffic_daily_totals(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Daily count totals per station and mode, kept current as uploads stream in."""
     base = _job_root(spark, "traffic_daily_totals", root)
     store = f"{base}/result"
-    totals = read_stream(spark, root, "traffic_counts", max_files).groupBy("location_id", "count_date", "mode").agg(
+    totals = read_stream(spark, root, "traffic_counts", max_files).groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("intervals"), F.sum("count").alias("total_count"))
-    schema = "location_id bigint, count_date date, mode string, intervals bigint, total_count double"
-    _run(totals, _upsert_keys_sink(spark, store, ["location_id", "count_date", "mode"], schema),
-         f"{base}/checkpoint", mode="update")
-    return read_latest(spark, store) or spark.createDataFrame([], schema)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if not _already_applied(spark, store, batch_id):
+            write_changed(batch, store, DAILY_KEYS, DAILY_SCHEMA, batch_id)
+
+    _run(totals, sink, f"{base}/checkpoint", mode="update")
+    return read_changed(spark, store, DAILY_KEYS, DAILY_SCHEMA)
 
 
 def stream_crime_monthly_counts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -187,7 +192,8 @@ def stream_crime_monthly_counts(spark: SparkSession, root: str, max_files: int |
                         F.trunc(F.to_date("reported_at"), "month").alias("month"), "incident_id") \
         .where(F.col("ward").isNotNull() & F.col("month").isNotNull())
     per_incident = clean.groupBy("ward", "month", "incident_id").agg(F.count(F.lit(1)).alias("offenses"))
-    inc_schema = "ward double, month date, incident_id bigint, offenses bigint"
+    keys = ["ward", "month", "incident_id"]
+    inc_schema = T.StructType.fromDDL("ward double, month date, incident_id bigint, offenses bigint")
     res_schema = "ward double, month date, offenses bigint, incidents bigint"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -196,8 +202,7 @@ def stream_crime_monthly_counts(spark: SparkSession, root: str, max_files: int |
         # between, only the per-incident table is still missing.
         if _already_applied(spark, per_incident_store, batch_id):
             return
-        keys = ["ward", "month", "incident_id"]
-        stored_inc = read_latest(spark, per_incident_store) or spark.createDataFrame([], inc_schema)
+        stored_inc = read_changed(spark, per_incident_store, keys, inc_schema)
         if not _already_applied(spark, result_store, batch_id):
             old = stored_inc.join(batch.select(*keys), keys, "left_semi")
             delta = (old.select("ward", "month", (-F.col("offenses")).alias("offenses"), F.lit(-1).alias("incidents"))
@@ -208,9 +213,8 @@ def stream_crime_monthly_counts(spark: SparkSession, root: str, max_files: int |
                    .groupBy("ward", "month").agg(F.sum("offenses").alias("offenses"),
                                                  F.sum("incidents").alias("incidents"))
                    .where(F.col("incidents") > 0))
-            write_version(new, result_store, batch_id=batch_id)
-        new_inc = stored_inc.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*stored_inc.columns))
-        write_version(new_inc, per_incident_store, batch_id=batch_id)
+            write_version(new, result_store, batch_id=batch_id, keep=2)
+        write_changed(batch, per_incident_store, keys, inc_schema, batch_id)
 
     _run(per_incident, sink, f"{base}/checkpoint", mode="update")
     return read_latest(spark, result_store) or spark.createDataFrame([], res_schema)
@@ -238,7 +242,7 @@ def stream_prepared_survey(spark: SparkSession, root: str, max_files: int | None
         kept = [n for n, _ in prune_columns(enriched.schema.fields)]
         pruned = fill_constant(enriched.select(*kept), {"ward": UNKNOWN_WARD})
         filled = fill_with_modes(pruned, [c for c in pruned.columns if c not in ("response_id", "ward")])
-        write_version(filled, prepared_store, partition_by=["year"], batch_id=batch_id)
+        write_version(filled, prepared_store, partition_by=["year"], batch_id=batch_id, keep=2)
 
     store = f"{base}/table"
     inner = _current_sink(spark, store)
@@ -248,14 +252,14 @@ def stream_prepared_survey(spark: SparkSession, root: str, max_files: int | None
     def sink(batch: DataFrame, batch_id: int) -> None:
         inner(batch, batch_id)
         if not _already_applied(spark, prepared_store, batch_id):
-            rebuild(batch_id, read_latest(spark, store))
+            rebuild(batch_id, _current_table(spark, store))
             applied.append(batch_id)
 
     _run(read_stream(spark, root, "survey_responses", max_files), sink, f"{base}/checkpoint")
-    current = read_latest(spark, store)
-    if not applied and current is not None:
+    commit = latest_commit(spark, store)
+    if not applied and commit is not None:
         # No submission came in, but the context tables may have changed.
-        rebuild(latest_commit(spark, store).get("batch_id"), current)
+        rebuild(commit["batch_id"], _current_table(spark, store))
     out = read_latest(spark, prepared_store)
     if out is None:
         return _empty(spark, T.StructType([]))

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from civicspark.streaming import jobs as S
 from compare import compare, reference
@@ -85,3 +86,23 @@ def test_changed_context_reaches_reports_and_streams_in_one_session(spark, data_
             assert seen == {expected}
         counts.append(expected)
     assert counts[0] > counts[1]
+
+
+@pytest.mark.parametrize("table, job, writer", [
+    ("crime_reports", S.stream_crime_monthly_counts, "write_changed"), ("survey_responses", S.stream_score_by_ward_year, "write_changed")])
+def test_a_job_stopped_between_its_two_writes_goes_on_rightly(spark, data_dir, monkeypatch, table, job, writer):
+    folder, chunks = _split_source(spark, data_dir, table, 3)
+    for i, c in enumerate(chunks):
+        _write_part(folder, table, c, i)
+    write, calls = getattr(S, writer), []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped by the test")
+        write(*args)
+    monkeypatch.setattr(S, writer, stopping)
+    with pytest.raises(Exception, match="stopped by the test"):
+        job(spark, os.path.join(folder, "*"), max_files=1)
+    got = job(spark, os.path.join(folder, "*"), max_files=1).toPandas()
+    assert len(calls) == 4 and compare(got, reference(os.path.join(data_dir, "sf0.001"), job.__name__)) is None
