@@ -29,7 +29,6 @@ KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 64
 #: Where a closing run of ASCII marks, apostrophes aside, follows an ASCII letter.
 _CLOSING = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~]+(?:[\x20\t-\r]|$))")
 
-_PLAIN = "<u4"
 _IDS = "doc_id long, file int, before long, n_tokens long, data binary, marks binary"
 
 
@@ -68,7 +67,7 @@ class WordTokenizer:
 
     def __call__(self, batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, the end id after each, and how many each text has."""
-        if len(self.ends) > KNOWN_WORDS or len(self.ids) > 4 * KNOWN_WORDS:  # long words count too, though not known any more
+        if len(self.ends) > KNOWN_WORDS or len(self.ids) > 16 * KNOWN_WORDS:  # long words count too, though not known any more
             self._forget()
         words = [x for text in batch for x in (*self._words(text), b"\n")]
         if new := list(set(words).difference(self.known)):
@@ -111,12 +110,14 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> N
     """
     spark = docs.sparkSession
     ship_package(spark)
+    narrow = max(end_id, *_tokenizer(tokenizer_file, end_id).tokenizer.get_vocab().values()) < 1 << 16
+    plain_type, size = ("<u2", 2) if narrow else ("<u4", 4)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file, end_id)
         for part in slices(batches, "text"):
             ids, sizes = tokenizer([x.as_buffer().to_pybytes() for x in part.column("text")])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _cells(ids.astype(_PLAIN).view(np.uint8), sizes * 4)],
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _cells(ids.astype(plain_type).view(np.uint8), sizes * size)],
                                              ["doc_id", "ids"])
 
     plain = stored(texts(docs).mapInArrow(tokenize, "doc_id long, ids binary"), "plain-ids")
@@ -124,7 +125,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> N
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for part in slices(batches, "ids"):
-            found = np.bincount(_joined(part.column("ids"))[0].view(_PLAIN), minlength=len(counts))
+            found = np.bincount(_joined(part.column("ids"))[0].view(plain_type), minlength=len(counts))
             found[:len(counts)] += counts
             counts = found
         seen = np.flatnonzero(counts)
@@ -143,8 +144,8 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> N
         before, file = 0, TaskContext.get().partitionId()
         for part in slices(batches, "ids"):
             ids, sizes = _joined(part.column("ids"))
-            sizes = sizes // 4
-            data, run_bytes, marks, blocks = huffman.pack(ids.view(_PLAIN), sizes, encoder.value)
+            sizes = sizes // size
+            data, run_bytes, marks, blocks = huffman.pack(ids.view(plain_type), sizes, encoder.value)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.full(len(sizes), file, np.int32)),
                  pa.array(before + np.cumsum(sizes) - sizes), pa.array(sizes), _cells(data, run_bytes),
