@@ -1,8 +1,10 @@
 """Main text of web pages by minimum cut.
 
 A page becomes a row of text blocks.  Each block has a cost for being called
-content and one for being called boilerplate, from its surroundings, words and
-links.  Neighbouring blocks pay for different labels, the more the closer they
+content and one for being called boilerplate.  They come from the elements
+around it and from a classifier of its text, length and links.  That one learns
+from the pages themselves: blocks in elements such as ``article`` and ``nav``
+show what content and boilerplate look like where no element tells.  Neighbouring blocks pay for different labels, the more the closer they
 are in the page's tree.  The cheapest labelling is a minimum cut between the two
 labels, so a short paragraph goes with the long ones around it, while an advert
 between them still falls out.
@@ -13,9 +15,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +51,11 @@ HEADER = frozenset("header masthead topbar".split())
 
 #: What an element and what a name costs, and what neighbours pay.  A long text between others outweighs a name.
 SURE, NAMED, NEAR = 60, 26, (12, 6, 3)
+#: What the text tells for each unit of its log odds, up to four.
+TOLD = 5
 #: An element with most of the page's text, and so many times the text that no name speaks against elsewhere, is no boilerplate.
-BULK = 3
+#: Elsewhere counts as this many characters at least: in a shorter one the name tells more than the text.
+BULK, ELSEWHERE = 3, 100
 
 
 @dataclass
@@ -201,16 +207,54 @@ def _bulk(found: list[Block]) -> set[int]:
             for number in (0, *block.path):
                 inside[number] += size
                 free[number] += size if block.named <= 0 else 0
-    return {k for k, size in inside.items() if 2 * size > inside[0] and size > BULK * (free[0] - free[k])}
-
-
-def _leaning(block: Block, bulk: set[int]) -> int:
-    """How much cheaper it is to call the block content than boilerplate."""
-    words = min(len(block.text) // 6, 40)
-    mark = block.mark * SURE
-    if block.named and block.mark >= 0 and abs(block.named) not in bulk:
-        mark = -NAMED if block.named > 0 else 0  # an article inside may be the page's own or a teaser: its text tells
-    return mark + words // 2 + 4 * block.heading - 30 * block.linked // len(block.text) - 2
+    return {k for k, size in inside.items() if 2 * size > inside[0] and size > BULK * max(free[0] - free[k], ELSEWHERE)}
+
+
+def text_features(found: list[Block]) -> np.ndarray:
+    """What a block's text and its neighbours' tell, in a row per block; names of elements are left out."""
+    sizes = np.log1p([0, *(len(b.text) - b.linked for b in found), 0])
+    near = np.arange(len(found))
+    return np.stack([
+        np.ones(len(found)), sizes[1:-1], sizes[:-2], sizes[2:], [b.linked / len(b.text) for b in found], [b.heading for b in found],
+        [b.text[-1] in ".!?:;\"”»…" for b in found], 1 / (1 + near), 1 / (1 + near[::-1])], axis=1)
+
+
+#: Log odds of content per text feature, for pages from which nothing can be learned: long texts without links.
+PLAIN = np.array([0, 0.5, 0, 0, -6, 1, 0.5, 0, 0])
+
+
+def learn_costs(pages: Iterable[str], penalty: float = 1.0) -> np.ndarray:
+    """The weight of each text feature, by logistic regression on the blocks in telling elements."""
+    rows, labels = [np.zeros((0, len(PLAIN)))], []
+    for page in pages:
+        found = blocks(page)
+        told = [k for k, block in enumerate(found) if block.mark and not block.named]
+        if told:
+            rows.append(text_features(found)[told])
+            labels += [found[k].mark > 0 for k in told]
+    x, y, at = np.concatenate(rows), np.array(labels, float), PLAIN.copy()
+    if not 0 < y.sum() < len(y):
+        return PLAIN
+    # Content and boilerplate weigh the same, however many blocks of each there are.
+    weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum())) * len(y)
+    for _ in range(25):
+        chance = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
+        curve = (x * (weight * chance * (1 - chance))[:, None]).T @ x + penalty * np.eye(len(at))
+        at = at - np.linalg.solve(curve, x.T @ (weight * (chance - y)) + penalty * (at - PLAIN))
+    return at
+
+
+def _leaning(found: list[Block], costs: np.ndarray) -> list[int]:
+    """How much cheaper it is to call each block content than boilerplate."""
+    bulk = _bulk(found)
+    told = np.clip(text_features(found) @ costs, -4, 4) * TOLD
+    leaning = []
+    for block, text in zip(found, told):
+        mark = block.mark * SURE
+        if block.named and block.mark >= 0 and abs(block.named) not in bulk:
+            mark = -NAMED if block.named > 0 else 0  # an article inside may be the page's own or a teaser: its text tells
+        leaning.append(mark + round(text))
+    return leaning
 
 
 def cut(leaning: list[int], edges: dict[tuple[int, int], int]) -> list[bool]:
@@ -259,10 +303,14 @@ def cut(leaning: list[int], edges: dict[tuple[int, int], int]) -> list[bool]:
             left[a][b] += flow
 
 
-def main_text(page: str) -> str:
-    """The page's content blocks in order, one per line."""
+def main_text(page: str, costs: np.ndarray = PLAIN) -> str:
+    """The page's content blocks in order, one per line.
+
+    A page that seems to have none, such as a short note, gives all that nothing speaks against.
+    """
     found = blocks(page)
-    bulk = _bulk(found)
+    if not found:
+        return ""
     edges: dict[tuple[int, int], int] = {}
     latest: dict[tuple[int, ...], int] = {}
     for k, block in enumerate(found):
@@ -274,10 +322,13 @@ def main_text(page: str) -> str:
         if latest.get(parent, k - 1) != k - 1:
             edges[latest[parent], k] = NEAR[1]  # siblings, with something else between them
         latest[parent] = k
-    return "\n".join(b.text for b, kept in zip(found, cut([_leaning(b, bulk) for b in found], edges)) if kept)
+    kept = cut(_leaning(found, costs), edges)
+    if not any(kept):
+        kept = [b.mark >= 0 and b.named <= 0 and 2 * b.linked < len(b.text) for b in found]
+    return "\n".join(b.text for b, content in zip(found, kept) if content)
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, fit_pages: int = 500, fit_chars: int = 200_000) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Scripts, styles, forms, menus, page headers and footers, side bars,
@@ -285,10 +336,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     are decoded.  A null or empty page, or one without content, has an empty
     text; cut-off pages are read as far as they go.  Repeated rows are each
     returned.  An empty table gives no rows.
+
+    The text costs are learned from at most ``fit_pages`` pages of up to
+    ``fit_chars`` characters each, in the order of a hash of the page.
     """
+    short = pages.where(F.length("html") <= fit_chars).select("html", F.xxhash64("html").alias("order"))
+    # Only hashes are compared across tasks; the pages chosen by them follow alone.
+    last = short.select("order").orderBy("order").limit(fit_pages).agg(F.max("order")).first()[0]
+    costs = learn_costs(r["html"] for r in short.where(F.col("order") <= last).limit(fit_pages).collect()) if last is not None else PLAIN
+
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(rows, "html"):
-            text = pa.array([main_text(x) for x in part.column("html").to_pylist()], pa.string())
+            text = pa.array([main_text(x, costs) for x in part.column("html").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), text], ["page_id", "url", "text"])
 
     ship_package(pages.sparkSession)

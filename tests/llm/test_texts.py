@@ -147,16 +147,30 @@ def test_texts_with_added_tokens_are_encoded_whole():
     assert sizes.tolist() == list(map(len, expected)) and ids.tolist() == list(itertools.chain(*expected))
 
 
-def test_rules_count_repeats_and_reject_what_fails_one_rule(spark, docs, by_id):
+def test_rules_measure_whole_texts(spark, docs, by_id):
     for row in rules.measures(docs).collect():
-        words = by_id[row.doc_id].split()
+        text, words = by_id[row.doc_id], by_id[row.doc_id].split()
         runs = Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
         inside = {k + j for k in range(len(words) - 4) if runs[tuple(words[k:k + 5])] > 1 for j in range(5)}
-        assert (row.n_words, row.n_repeat_words) == (len(words), len(inside))
+        filled = [line for line in text.split("\n") if line.strip()]
+        assert (row.n_words, row.n_repeat_words, row.word_chars) == (len(words), len(inside), sum(map(len, words)))
+        assert (row.n_symbols, row.n_dup_lines) == (sum(text.count(x) for x in rules.SYMBOLS), len(filled) - len(set(filled)))
+
+
+def test_one_vote_rejects_only_if_its_rule_agrees_with_others(spark):
     rng = random.Random(2)
-    rows = [(i, " ".join("".join(rng.choices("abcdefgh", k=5)) + "#$" * (i % 10 == 0) for _ in range(60)), "s", 1, None, 1) for i in range(200)]
-    judged = rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert all((r.quality >= 0.5) == (r.doc_id % 10 != 0) for r in judged)
+
+    def text(k):
+        words = ["".join(rng.choices("abcdefgh", k=20 if k % 10 == 1 else 5)) for _ in range(60)]
+        if k % 10 == 0:  # symbols and marks vote against
+            words = [f"{w}#$" for w in words]
+        if k == 5:  # only the symbols do
+            words[:20] = [f"{w}#" for w in words[:20]]
+        return " ".join(words)
+    judged = rules.judge(spark.createDataFrame([(k, text(k), "s", 1, None, 1) for k in range(200)], SCHEMA)).collect()
+    assert {r.doc_id for r in judged if r.votes_word_length == -1} == set(range(1, 200, 10))
+    assert [r.votes_marks for r in judged if r.doc_id == 5] == [0]
+    assert {r.doc_id for r in judged if r.quality < 0.5} == {5, *range(0, 200, 10)}
 
 
 def test_classifier_tells_held_out_texts_apart(spark):
@@ -227,6 +241,26 @@ def test_a_long_text_between_others_outweighs_its_name():
     assert pages.main_text(f"<article><p>{text}</p><div class=promotion>{text}</div><p>{text}</p></article>").count("\n") == 2
 
 
+@pytest.mark.parametrize("page", ["<body><p>{}</p></body>", "{}", "<nav><a href=/>Home</a></nav><p>{}</p><footer>Imprint</footer>", "<h1>{}</h1>"])
+def test_short_articles_stay(page):
+    assert pages.main_text(page.format("The museum is closed today.")) == "The museum is closed today."
+
+
+def test_content_is_known_by_its_text_where_no_element_tells(spark):
+    rng = random.Random(9)
+
+    def page(k, plain=False):
+        prose = [" ".join(rng.choices(WORDS, k=rng.randrange(20, 90))) + "." for _ in range(6)]
+        links = "".join(f'<li><a href="/{w}">{w}</a></li>' for w in rng.choices(WORDS, k=8))
+        outer, inner = ("div", "div") if plain else ("nav", "article")
+        text = f"<{outer}><ul>{links}</ul></{outer}><{inner}>{''.join(f'<p>{p}</p>' for p in prose)}</{inner}><{outer}><ul>{links}</ul></{outer}>"
+        return (k, "u", text), "\n".join(prose)
+    made = [page(k, plain=k >= 40) for k in range(60)]
+    table = spark.createDataFrame([row for row, _ in made], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in pages.extract_text(table).collect()}
+    assert found == {row[0]: text for row, text in made}
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(2)
     for _ in range(300):
