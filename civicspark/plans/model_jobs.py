@@ -204,7 +204,9 @@ def tune_model(spark: SparkSession, root: str, out_path: str | None = None) -> D
     write_version(trials, path)
     stored = read_latest(spark, path)
     best = best_params(stored)
-    refit = boosting.fit(train.drop("fold"), features, best, NUM_CLASS)
+    # Like the score model, the tuned one has its thresholds in scaled units.
+    ready = transform(train.drop("fold"), *fit_transform(train, features), features)
+    refit = boosting.fit(ready, features, best, NUM_CLASS)
     _store_nodes(spark, root, refit, "tuned_model_nodes")
     return stored.select("candidate", "eta", "min_child_weight", "gamma", "max_depth", "mean_f1", "rank")
 

@@ -30,8 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # Model training runs one short job per tree level; keep the status
-        # store (held in the driver heap) small.
+        # Some jobs run many short Spark jobs; keep the status store (held in the
+        # driver heap) small.
         .config("spark.ui.retainedJobs", "200")
         .config("spark.ui.retainedStages", "200")
         .config("spark.sql.ui.retainedExecutions", "100")
