@@ -119,21 +119,16 @@ def repeated_ranges(docs: DataFrame, symbols: Symbols, window: int, gram: int) -
         content = stretches(values, first, first + count + window - 1)
         return values, anchor, content, part.column("of").to_numpy()[text], text, first, count, first - ends[text]
 
-    def whole(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contents(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(rows, "text"):
-            _, anchor, content, of, text, _, count, at = candidates(part)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(of),
-                 part.column("version").take(pa.array(text)), pa.array(at), pa.array(at + count + window - 1)],
-                ["anchor", "content", "of", "version", "first", "end"])
+            _, anchor, content, of, *_ = candidates(part)
+            yield pa.RecordBatch.from_arrays([pa.array(content.view(np.int64)), pa.array(of), pa.array(anchor.view(np.int64))],
+                                             ["content", "of", "anchor"])
 
     versions = source.select("of", "text", F.xxhash64("text").alias("version"))
-    found = stored(versions.mapInArrow(
-        whole, "anchor long, content long, of long, version long, first long, end long"), "stretches")
-    kinds = stored(found.groupBy("content").agg(F.min("of").alias("least"), F.max("of").alias("most"),
-                                                F.min("anchor").alias("anchor")), "kinds")
-    later = (found.join(kinds.where("least < most").select("content", "least"), "content")
-             .where("of > least").select("of", "version", "first", "end"))
+    kinds = stored(versions.mapInArrow(contents, "content long, of long, anchor long").groupBy("content").agg(
+        F.min("of").alias("least"), F.max("of").alias("most"), F.min("anchor").alias("anchor")), "kinds")
+    several = spark.sparkContext.broadcast(_filter(kinds.where("least < most"), "content"))
 
     # The first document of each kind of stretch stands for all of that kind.
     crowded = spark.sparkContext.broadcast(_filter(
@@ -141,10 +136,37 @@ def repeated_ranges(docs: DataFrame, symbols: Symbols, window: int, gram: int) -
     firsts = spark.sparkContext.broadcast(_filter(
         kinds.select(F.col("content").bitwiseXOR(F.shiftleft("least", 40)).alias("owner")), "owner"))
 
+    def is_first(content: np.ndarray, of: np.ndarray) -> np.ndarray:
+        """Whether the document may be the first with this content; False is certain."""
+        return _passes(firsts.value, content ^ of.view(np.uint64) << np.uint64(40))
+
+    def whole(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ranges of what an earlier document has, and with their content those for which the filters cannot tell."""
+        for part in slices(rows, "text"):
+            _, _, content, of, text, _, count, at = candidates(part)
+            found = _passes(several.value, content)
+            content, of, text, at, end = content[found], of[found], text[found], at[found], (at + count + window - 1)[found]
+            open_ = is_first(content, of)
+            for kept in (~open_, open_):
+                names, owner, row, first, last = content[kept], of[kept], text[kept], at[kept], end[kept]
+                if kept is not open_ and len(row):  # neighbours become one range
+                    begins = np.append(True, (row[1:] != row[:-1]) | (first[1:] > last[:-1]))
+                    owner, row, first, last = owner[begins], row[begins], first[begins], last[np.append(begins[1:], True)]
+                    names = np.zeros(len(row), np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names.view(np.int64), mask=np.full(len(row), kept is not open_)), pa.array(owner),
+                     part.column("version").take(pa.array(row)), pa.array(first), pa.array(last)],
+                    ["content", "of", "version", "first", "end"])
+
+    found = stored(versions.mapInArrow(whole, "content long, of long, version long, first long, end long"), "later-stretches")
+    ranges = ["of", "version", "first", "end"]
+    later = found.where("content IS NULL").select(*ranges).unionByName(
+        found.join(kinds.where("least < most").select("content", "least"), "content").where("of > least").select(*ranges))
+
     def single(rows: Iterator[pa.RecordBatch], wanted: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
         for part in slices(rows, "text"):
             values, anchor, content, of, text, first, count, at = candidates(part)
-            edge = _passes(crowded.value, anchor) & _passes(firsts.value, content ^ of.view(np.uint64) << np.uint64(40))
+            edge = _passes(crowded.value, anchor) & is_first(content, of)
             of, text, first, count, at = of[edge], text[edge], first[edge], count[edge], at[edge]
             step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
             first, at = np.repeat(first, count) + step, np.repeat(at, count) + step
@@ -180,7 +202,8 @@ def covered(ranges: pa.Scalar, size: int) -> np.ndarray:
 def without_repeats(docs: DataFrame, symbols: Symbols, window: int, gram: int,
                     cut: Callable[[bytes, pa.Scalar], tuple], schema: str) -> DataFrame:
     """``doc_id`` and what ``cut(text, ranges)`` returns, in the columns of ``schema``, for every row."""
-    ranges = repeated_ranges(docs, symbols, window, gram)
+    # Written first, so that Spark knows its size: while it is small, the texts need not be shuffled.
+    ranges = stored(repeated_ranges(docs, symbols, window, gram), "ranges")
     names = ["doc_id", *(x.split()[0] for x in schema.split(","))]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
