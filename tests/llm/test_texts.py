@@ -271,3 +271,19 @@ def test_cut_is_the_cheapest_labelling():
         def cost(labels):
             return -sum(x for x, on in zip(leaning, labels) if on) + sum(w for (a, b), w in edges.items() if labels[a] != labels[b])
         assert cost(pages.cut(leaning, edges)) == min(map(cost, itertools.product((0, 1), repeat=n)))
+
+
+def test_only_hashes_of_several_texts_pass(spark):
+    from civicspark.llm import repeats
+    from civicspark.llm.hashing import mixed
+
+    # Made-up texts that stand for numbers; 7 is in two of them, 5 twice in one.
+    docs = spark.createDataFrame([(1, "7 1 2"), (2, "5 5 3"), (3, "4 7 6")], "of long, text string").repartition(2)
+
+    def hashes(part):
+        cells = [x.split() for x in part.column("text").to_pylist()]
+        return (mixed(np.array([int(v) for x in cells for v in x], np.uint64)),
+                np.repeat(np.arange(len(cells)), [len(x) for x in cells]))
+
+    bits = repeats._in_several(docs, hashes)
+    assert repeats._passes(bits, mixed(np.arange(1, 8, dtype=np.uint64))).tolist() == [False] * 6 + [True]
