@@ -287,3 +287,14 @@ def test_only_hashes_of_several_texts_pass(spark):
 
     bits = repeats._in_several(docs, hashes)
     assert repeats._passes(bits, mixed(np.arange(1, 8, dtype=np.uint64))).tolist() == [False] * 6 + [True]
+
+
+def test_repeats_leave_no_shuffle_files_of_finished_steps(spark, docs):
+    """Only then does the disk hold one step's shuffle at a time instead of all of them."""
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "/shuffle_" in f}
+
+    before = shuffled()
+    passages.drop_repeated_passages(docs)
+    assert not shuffled() - before
