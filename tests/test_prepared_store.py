@@ -76,3 +76,11 @@ def test_state_follows_the_files(spark, root):
     spark.range(1).write.mode("append").parquet(f"{root}/crash_reports.parquet")
     assert source_state(spark, root, prepare.SOURCES) != state
     assert source_state(spark, root, ["survey_responses"]) == source_state(spark, root, ["survey_responses"])
+
+
+def test_only_prepared_columns_are_carried_through_the_build(spark, root, monkeypatch):
+    """Free text and answer labels, most of a survey row, aren't shuffled to find the current versions."""
+    carried, current = [], prepare.current_survey
+    monkeypatch.setattr(prepare, "current_survey", lambda spark, root, columns=None: carried.append(columns) or current(spark, root, columns))
+    assert prepare.build_survey(spark, root).columns == prepare.PREPARED_COLUMNS
+    assert set(carried[0]) == {"response_id", *prepare.PREPARED_COLUMNS} & set(prepare.SURVEY_RESPONSES.fieldNames())
