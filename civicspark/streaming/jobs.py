@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from civicspark.functions.columns import ward_from_text
 from civicspark.operators.cleaning import fill_constant, fill_with_modes, prune_columns
 from civicspark.operators.joins import measured
-from civicspark.plans.prepare import CONTEXT_ORDER, PREPARED_COLUMNS, UNKNOWN_WARD, ward_year_context, yearly_context
+from civicspark.plans.prepare import (CONTEXT_ORDER, PREPARED_COLUMNS, UNKNOWN_WARD, incident_counts, ward_year_context,
+                                      yearly_context)
 from civicspark.session import output_path
 from civicspark.sources.schemas import COPY_KEYS, SCHEMAS, SURVEY_RESPONSES
 from civicspark.sources.store import latest_commit, read_changed, read_latest, write_changed, write_version
@@ -232,8 +233,9 @@ def stream_prepared_survey(spark: SparkSession, root: str, max_files: int | None
     """
     base = _job_root(spark, "prepared_survey", root)
     prepared_store = f"{base}/prepared"
-    yearly = measured(yearly_context(spark, root))
-    ward_year = measured(ward_year_context(spark, root))
+    incidents = incident_counts(spark, root)
+    yearly = measured(yearly_context(spark, root, incidents))
+    ward_year = measured(ward_year_context(spark, root, incidents))
 
     def rebuild(batch_id: int | None, current: DataFrame) -> None:
         scored = current.where(F.col("score").isNotNull())

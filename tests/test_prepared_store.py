@@ -84,3 +84,16 @@ def test_only_prepared_columns_are_carried_through_the_build(spark, root, monkey
     monkeypatch.setattr(prepare, "current_survey", lambda spark, root, columns=None: carried.append(columns) or current(spark, root, columns))
     assert prepare.build_survey(spark, root).columns == prepare.PREPARED_COLUMNS
     assert set(carried[0]) == {"response_id", *prepare.PREPARED_COLUMNS} & set(prepare.SURVEY_RESPONSES.fieldNames())
+
+
+def test_contexts_share_one_pass_over_each_feed(spark, data_dir, monkeypatch):
+    root, passes = f"{data_dir}/sf0.001", []
+    apart = prepare.yearly_context(spark, root), prepare.ward_year_context(spark, root)
+    for name in ("crashes", "crimes"):
+        monkeypatch.setattr(prepare, name, lambda *args, name=name, read=getattr(prepare, name): passes.append(name) or read(*args))
+    prepare.enriched_survey(spark, root)
+    assert sorted(passes) == ["crashes", "crimes"]
+    incidents = prepare.incident_counts(spark, root)
+    shared = prepare.yearly_context(spark, root, incidents), prepare.ward_year_context(spark, root, incidents)
+    for one, other in zip(apart, shared):
+        assert sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
