@@ -11,7 +11,7 @@ from civicspark.functions.timeparse import parse_local_datetime, year_of
 from civicspark.operators.joins import measured
 from civicspark.plans.prepare import (attach_ward_year, attach_yearly, current_survey,
                                       ward_year_context, yearly_context)
-from civicspark.sources.readers import read_distinct, read_source
+from civicspark.sources.readers import read_distinct, read_source, spread
 from civicspark.sources.schemas import SCHEMAS
 
 SOURCE_TABLES = ("survey_responses", "crime_reports", "crash_reports", "traffic_counts", "count_locations")
@@ -24,8 +24,8 @@ def exact_repeat_counts(spark: SparkSession, root: str) -> DataFrame:
         df = read_source(spark, root, name)
         first = SCHEMAS[name].fieldNames()[0]
         rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        keys = df.select(first).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
+        distinct = spread(df, [first]).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        keys = spread(df.select(first), [first]).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
         parts.append(rows.crossJoin(distinct).crossJoin(keys).select(
             F.lit(name).alias("table_name"), "rows", "distinct_rows",
             (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "distinct_keys"))
